@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnscope.operators import business, quality, warehouse
+from churnscope.operators import business, evaluation, explain, profiling, quality, scoring, warehouse
 from churnscope.sources.tables import read_table, read_warehouse
 
 
@@ -118,3 +118,202 @@ def quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feature_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.feature_audit_of_view(_wide(spark, tables_dir))
+
+
+# --- evaluation and economics of stored scores ------------------------------
+
+
+def _scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "model_scores")
+
+
+def classification_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return evaluation.classification_metrics(_scores(spark, tables_dir))
+
+
+def roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return evaluation.roc_auc(_scores(spark, tables_dir))
+
+
+def average_precision(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return evaluation.average_precision(_scores(spark, tables_dir))
+
+
+def roc_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return evaluation.roc_curve(_scores(spark, tables_dir))
+
+
+def expected_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return evaluation.expected_profit(_scores(spark, tables_dir))
+
+
+def threshold_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return evaluation.threshold_curve(_scores(spark, tables_dir))
+
+
+def best_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return evaluation.best_threshold(evaluation.threshold_curve(_scores(spark, tables_dir)))
+
+
+def compare_operating_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return evaluation.compare_operating_points(_scores(spark, tables_dir)).drop("_profit")
+
+
+def project_book_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return evaluation.project_book_value(_scores(spark, tables_dir))
+
+
+def risk_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scoring.risk_bands(_scores(spark, tables_dir))
+
+
+def outreach_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scoring.outreach_fields(_scores(spark, tables_dir))
+
+
+def batch_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scoring.batch_summary(_scores(spark, tables_dir))
+
+
+# --- scoring requests ---------------------------------------------------------
+
+
+def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scoring.apply_defaults(read_table(spark, tables_dir, "scoring_requests"))
+
+
+def apply_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _requests(spark, tables_dir)
+
+
+def validate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scoring.validate_requests(_requests(spark, tables_dir))
+
+
+def harmonize_services(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from churnscope.sources.tables import ADDONS
+
+    return scoring.harmonize_services(_requests(spark, tables_dir)).select(
+        "request_id", "phone_service", "multiple_lines", "internet_service", *ADDONS
+    )
+
+
+def estimate_total_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scoring.estimate_total_charges(_requests(spark, tables_dir)).select(
+        "request_id", "total_charges", "estimated"
+    )
+
+
+# --- explanations of the frozen linear model ------------------------------
+
+
+def _linear(spark: SparkSession, tables_dir: str) -> explain.LinearModel:
+    return explain.LinearModel.from_table(read_table(spark, tables_dir, "linear_model"))
+
+
+def linear_attributions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return explain.linear_attributions(_wide(spark, tables_dir), _linear(spark, tables_dir))
+
+
+def active_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return explain.active_factors(_wide(spark, tables_dir), _linear(spark, tables_dir))
+
+
+def reason_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return explain.reason_codes(_wide(spark, tables_dir), _linear(spark, tables_dir))
+
+
+def recommend_action(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return explain.recommend_actions(_wide(spark, tables_dir))
+
+
+def new_customer_selection():
+    """The check selection: new month-to-month subscribers without tech support."""
+    from pyspark.sql import functions as F
+
+    return (F.col("tenure") < 6) & (F.col("contract") == "Month-to-month") & (F.col("tech_support") == "No")
+
+
+def explain_selected(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return explain.explain_selected(
+        _wide(spark, tables_dir), _linear(spark, tables_dir), new_customer_selection()
+    )
+
+
+def global_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return explain.global_importance(_wide(spark, tables_dir), _linear(spark, tables_dir))
+
+
+def attribution_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wide, model = _wide(spark, tables_dir), _linear(spark, tables_dir)
+    positions = explain.top_slot_indexes(explain.global_importance(wide, model), model)
+    return explain.attribution_summary(wide, model, positions)
+
+
+def feature_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return explain.feature_labels(read_table(spark, tables_dir, "linear_model"))
+
+
+# --- exploratory statistics -------------------------------------------------
+
+
+def overall_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.overall_kpis(_wide(spark, tables_dir))
+
+
+def class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.class_balance(_wide(spark, tables_dir))
+
+
+def class_histograms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.class_histograms(_wide(spark, tables_dir))
+
+
+def churn_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.churn_by_category(_wide(spark, tables_dir))
+
+
+def _features_with_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.engineered_with_label(_wide(spark, tables_dir))
+
+
+def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.correlation_matrix(_features_with_label(spark, tables_dir))
+
+
+def target_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.target_correlation(correlation_matrix(spark, tables_dir))
+
+
+def collinear_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.collinear_pairs(correlation_matrix(spark, tables_dir))
+
+
+def segment_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.segment_pivot(_wide(spark, tables_dir))
+
+
+def worst_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.worst_segment(segment_pivot(spark, tables_dir))
+
+
+def service_depth_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.service_depth_curve(_wide(spark, tables_dir))
+
+
+def mrr_lost_by_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.mrr_lost_by_contract(_wide(spark, tables_dir))
+
+
+def feature_separation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.feature_separation(_features_with_label(spark, tables_dir))
+
+
+def flag_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.flag_lift(_features_with_label(spark, tables_dir))
+
+
+def engineer_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from churnscope.functions.features import engineer_features as engineer
+
+    return engineer(_wide(spark, tables_dir))
