@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnscope.operators import business, evaluation, explain, profiling, quality, scoring, warehouse
+from churnscope.operators import business, evaluation, explain, models, prep, profiling, quality, scoring, warehouse
 from churnscope.sources.tables import read_table, read_warehouse
 
 
@@ -317,3 +317,83 @@ def engineer_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     from churnscope.functions.features import engineer_features as engineer
 
     return engineer(_wide(spark, tables_dir))
+
+
+# --- splitting, preprocessing and models ------------------------------------
+
+
+def _model_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.model_rows(_wide(spark, tables_dir), _scores(spark, tables_dir))
+
+
+def _labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    return _wide(spark, tables_dir).select("customer_id", F.col("churn_flag"))
+
+
+def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prep.stratified_split(_wide(spark, tables_dir)).select("customer_id", "churn_flag", "split")
+
+
+def _train_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    return _model_rows(spark, tables_dir).where(F.col("split") == "train")
+
+
+def stratified_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = _train_rows(spark, tables_dir).select("customer_id", "churn_flag")
+    return prep.stratified_folds(rows).select("customer_id", "churn_flag", "fold")
+
+
+def standard_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = _model_rows(spark, tables_dir)
+    pre = prep.Preprocessor.fit(rows.where("split = 'train'"))
+    return prep.standard_scale_long(engineer_features(spark, tables_dir), pre)
+
+
+def one_hot_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    pre = prep.Preprocessor.fit(_train_rows(spark, tables_dir))
+    return prep.one_hot_slots(spark, pre)
+
+
+def model_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    pre = prep.Preprocessor.fit(_train_rows(spark, tables_dir))
+    return pre.transform(engineer_features(spark, tables_dir), vector_col=None).select("customer_id", "features")
+
+
+def class_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prep.class_weights(_train_rows(spark, tables_dir).select("churn_flag"))
+
+
+def sample_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prep.sample_rows(_wide(spark, tables_dir), 300).select("customer_id", "churn_flag")
+
+
+def _test_scores(spark: SparkSession, tables_dir: str, name: str, settings) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    rows = _model_rows(spark, tables_dir)
+    model = models.fit(name, rows.where(F.col("split") == "train"), s=settings)
+    return model.score(rows.where(F.col("split") == "test")).select("customer_id", "churn_flag", "probability")
+
+
+def logistic_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _test_scores(spark, tables_dir, "logistic_regression", models.REFERENCE)
+
+
+def random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _test_scores(spark, tables_dir, "random_forest", models.REFERENCE)
+
+
+def boosted_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _test_scores(spark, tables_dir, "boosted_trees", models.REFERENCE)
+
+
+def rbf_svm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _test_scores(spark, tables_dir, "rbf_svm", models.REFERENCE)
+
+
+def knn_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _test_scores(spark, tables_dir, "knn", models.REFERENCE)
