@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from churnscope.operators import business, evaluation, explain, models, prep, profiling, quality, scoring, warehouse
+from churnscope.plans import training
 from churnscope.sources.tables import read_table, read_warehouse
 
 
@@ -397,3 +398,178 @@ def rbf_svm(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def knn_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _test_scores(spark, tables_dir, "knn", models.REFERENCE)
+
+
+# --- comparison, tuning and the training workflow -----------------------------
+
+
+def _quick_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pyspark import StorageLevel
+
+    return _model_rows(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _board(spark: SparkSession, tables_dir: str):
+    rows = _quick_rows(spark, tables_dir)
+    return rows, training.leaderboard(rows, models.QUICK, f"scores:{tables_dir}")
+
+
+def cross_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, board = _board(spark, tables_dir)
+    return training.cross_validate_frame(spark, board)
+
+
+def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, board = _board(spark, tables_dir)
+    return training.compare_models_frame(spark, board)
+
+
+def random_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows, board = _board(spark, tables_dir)
+    trials = training.search(rows, training.tuned_pair(board), models.QUICK, f"scores:{tables_dir}")
+    return training.trials_frame(spark, trials)
+
+
+def select_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows, board = _board(spark, tables_dir)
+    trials = training.search(rows, training.tuned_pair(board), models.QUICK, f"scores:{tables_dir}")
+    w = training.choose(board, trials)
+    return spark.createDataFrame(
+        [(w["model_name"], w["tuned_cv_roc_auc"], w["params"])],
+        "model_name string, tuned_cv_roc_auc double, params string",
+    )
+
+
+def out_of_fold_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows, board = _board(spark, tables_dir)
+    trials = training.search(rows, training.tuned_pair(board), models.QUICK, f"scores:{tables_dir}")
+    w = training.choose(board, trials)
+    return training.out_of_fold(rows, w["model_name"], w["_params"], models.QUICK).select(
+        "customer_id", "churn_flag", "fold", "probability"
+    )
+
+
+def compare_imbalance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = _quick_rows(spark, tables_dir)
+    return spark.createDataFrame(
+        training.compare_imbalance(rows, models.QUICK),
+        "strategy string, cv_roc_auc double, cv_recall double, cv_f1 double",
+    )
+
+
+def smote_oversample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    train = _train_rows(spark, tables_dir)
+    pre = prep.Preprocessor.fit(train)
+    matrix = pre.transform(train, vector_col=None).select("customer_id", "churn_flag", "features")
+    return training.smote(matrix)
+
+
+def train_churn_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from churnscope.sources.tables import new_run_dir
+
+    rows = training.workflow_rows(_wide(spark, tables_dir))
+    out = new_run_dir(spark, "train-churn-model")
+    return training.train_churn_model(rows, models.QUICK, f"workflow:{tables_dir}", out)
+
+
+# --- jobs that write their results --------------------------------------------
+
+
+def load_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from churnscope.plans import load
+    from churnscope.sources.tables import new_run_dir, table_path
+
+    extract = warehouse.read_extract(spark, table_path(tables_dir, "subscriber_extract"))
+    return load.load_warehouse(spark, extract, new_run_dir(spark, "warehouse"))
+
+
+def cascade_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    from churnscope.plans import load
+    from churnscope.sources.tables import new_run_dir
+
+    tables = read_warehouse(spark, tables_dir)
+    ids = tables["customers"].where(F.col("tenure") < 0).select("customer_id")
+    return load.cascade_delete(spark, tables, ids, new_run_dir(spark, "cascade-delete"))
+
+
+def business_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from churnscope.plans import reports
+    from churnscope.sources.tables import new_run_dir
+
+    return reports.business_report(spark, tables_dir, new_run_dir(spark, "business-report"))
+
+
+def eda_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from churnscope.plans import reports
+    from churnscope.sources.tables import new_run_dir
+
+    return reports.eda_report(spark, tables_dir, new_run_dir(spark, "eda-report"))
+
+
+def score_book(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from churnscope.plans import book
+    from churnscope.sources.tables import new_run_dir
+
+    return book.run_score_book(spark, _wide(spark, tables_dir), _linear(spark, tables_dir), new_run_dir(spark, "score-book"))
+
+
+def explain_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    import os
+
+    from churnscope.sources.tables import new_run_dir
+
+    wide, model = _wide(spark, tables_dir), _linear(spark, tables_dir)
+    out = new_run_dir(spark, "explain-report")
+    importance = explain.global_importance(wide, model)
+    importance.write.mode("overwrite").parquet(os.path.join(out, "global_importance"))
+    stored = spark.read.parquet(os.path.join(out, "global_importance"))
+    positions = explain.top_slot_indexes(stored, model)
+    explain.attribution_summary(wide, model, positions).write.mode("overwrite").parquet(
+        os.path.join(out, "attribution_summary")
+    )
+    explain.explain_selected(wide, model, new_customer_selection()).write.mode("overwrite").parquet(
+        os.path.join(out, "explain_selected")
+    )
+    return stored.select("rank", "label", "mean_abs_shap").orderBy("rank")
+
+
+def build_training_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from churnscope.plans import training as plan
+    from churnscope.sources.tables import new_run_dir
+
+    return plan.build_training_sets(spark, _wide(spark, tables_dir), new_run_dir(spark, "training-sets"))
+
+
+def model_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from churnscope.plans import training as plan
+    from churnscope.sources.tables import new_run_dir
+
+    return plan.model_bundle(spark, _wide(spark, tables_dir), new_run_dir(spark, "model-bundle"))
+
+
+def score_request_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from churnscope.sources.tables import new_run_dir, table_path
+    from churnscope.streaming import requests
+
+    return requests.score_request_stream(
+        spark, table_path(tables_dir, "scoring_requests"), _linear(spark, tables_dir), new_run_dir(spark, "request-stream")
+    )
+
+
+def tree_attributions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact Shapley values of a fitted forest for every customer_360 row."""
+    from pyspark.sql import functions as F
+
+    from churnscope.operators import treeshap
+    from churnscope.sources.tables import new_run_dir
+
+    rows = _model_rows(spark, tables_dir)
+    params = dict(models.SHIPPED_FOREST_PARAMS)
+    fitted = models.fit("random_forest", rows.where(F.col("split") == "train"), params, models.QUICK)
+    path = new_run_dir(spark, "forest") + "/estimator"
+    fitted.model.write().overwrite().save(path)
+    forest = treeshap.forest_from_model(spark, path)
+    matrix = fitted.pre.transform(engineer_features(spark, tables_dir), vector_col=None)
+    return treeshap.tree_attributions(matrix, forest)

@@ -66,6 +66,7 @@ class Settings:
     svm_components: int = 300
     knn_k: int = 25
     knn_p: int = 2
+    calibration_folds: int = 5
     folds: int = 5
     trials: int = 15
     tree_scale: float = 1.0
@@ -74,9 +75,9 @@ class Settings:
 
 REFERENCE = Settings()
 # The shipped forest: 500 trees, depth 8, leaf of at least 10, sqrt of the slots.
-SHIPPED_FOREST = {"numTrees": 500, "maxDepth": 8, "minInstancesPerNode": 10, "featureSubsetStrategy": "sqrt"}
+SHIPPED_FOREST_PARAMS = {"n_estimators": 500, "max_depth": 8, "min_samples_leaf": 10, "max_features": "sqrt"}
 # Smaller ensembles for interactive runs; tree and round counts are scaled by tree_scale.
-QUICK = Settings(svm_components=150, tree_scale=0.1)
+QUICK = Settings(svm_components=150, calibration_folds=2, tree_scale=0.1)
 
 # Search grids of the tuning step.
 GRIDS: dict[str, dict[str, list[Any]]] = {
@@ -242,7 +243,7 @@ def _svm_model(matrix: DataFrame, train: DataFrame, c: float) -> Any:
     weighted = matrix.withColumn("w", weight_column(train, "balanced"))
     total_w = weighted.agg(F.sum("w")).collect()[0][0]
     svc = LinearSVC(featuresCol="rvec", labelCol=LABEL, weightCol="w", regParam=1.0 / (c * total_w),
-                    maxIter=200, standardization=False)
+                    maxIter=100, standardization=False)
     return svc.fit(weighted)
 
 
@@ -261,18 +262,20 @@ def _fit_svm(train: DataFrame, pre: Preprocessor, params: dict[str, Any], s: Set
 
     lifted = lift(matrix)
     final = _svm_model(lifted, train, params["C"])
-    # Platt calibration on margins of rows held out from the SVM that scored them.
-    if fold_col and fold_col in train.columns:
-        folds = [r[0] for r in train.select(fold_col).distinct().collect() if r[0] is not None]
+    # Platt calibration on margins of rows held out from the SVM that scored them:
+    # the given folds when there are enough of them, else two seeded halves.
+    if fold_col and fold_col in train.columns and s.calibration_folds >= 3:
+        part = F.col(fold_col)
+        parts = sorted(r[0] for r in train.select(fold_col).distinct().collect() if r[0] is not None)
     else:
-        folds = []
+        part = F.pmod(F.xxhash64(F.lit("calibration"), F.col(KEY)), F.lit(2))
+        parts = [0, 1]
+    lifted = lifted.withColumn("_part", part)
     held = []
-    for f in sorted(folds):
-        inner = train.where(F.col(fold_col) != f)
-        part = _svm_model(lifted.where(F.col(fold_col) != f), inner, params["C"])
-        held.append(part.transform(lifted.where(F.col(fold_col) == f)).select(LABEL, "rawPrediction"))
-    if not held:
-        held = [final.transform(lifted).select(LABEL, "rawPrediction")]
+    for f in parts:
+        inner = lifted.where(F.col("_part") != f)
+        model = _svm_model(inner, inner, params["C"])
+        held.append(model.transform(lifted.where(F.col("_part") == f)).select(LABEL, "rawPrediction"))
     margins = held[0]
     for h in held[1:]:
         margins = margins.unionByName(h)
@@ -307,7 +310,8 @@ def fold_scores(name: str, rows: DataFrame, params: dict[str, Any] | None = None
     def one(f: int) -> DataFrame:
         inner = rows.where(F.col(fold_col) != f)
         model = fit(name, inner, params, s, fold_col=fold_col)
-        return model.score(rows.where(F.col(fold_col) == f)).select(KEY, LABEL, fold_col, "probability")
+        held = rows.where(F.col(fold_col) == f)
+        return model.score(held).select(KEY, LABEL, fold_col, "monthly_charges", "probability")
 
     with _pool(s) as pool:
         parts = list(pool.map(one, folds))
@@ -373,13 +377,21 @@ def test_metrics(model: Fitted, test: DataFrame) -> dict[str, float]:
 
 def random_search(name: str, train: DataFrame, s: Settings = REFERENCE, seed: int = SEED) -> list[dict[str, Any]]:
     """Trials of ``s.trials`` sampled settings, each scored by cross-validated ROC-AUC."""
-    trials = []
-    for i, params in enumerate(sample_grid(name, s.trials, seed)):
+    settings = sample_grid(name, s.trials, seed)
+
+    def one(params: dict[str, Any]) -> float | None:
         scored = fold_scores(name, train, params, s)
         m = fold_metrics(scored)
         scored.unpersist()
-        trials.append({"model_name": name, "trial": i, "params": params_text(params), "cv_roc_auc": m["auc"],
-                       "_params": params})
+        return m["auc"]
+
+    # Trials are independent Spark jobs; submitting them together keeps the executors busy.
+    with _pool(s) as pool:
+        aucs = list(pool.map(one, settings))
+    trials = [
+        {"model_name": name, "trial": i, "params": params_text(p), "cv_roc_auc": auc, "_params": p}
+        for i, (p, auc) in enumerate(zip(settings, aucs))
+    ]
     best = max(range(len(trials)), key=lambda i: (trials[i]["cv_roc_auc"] or -1.0, -i))
     for i, t in enumerate(trials):
         t["best"] = i == best

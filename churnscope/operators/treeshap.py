@@ -1,0 +1,220 @@
+"""Exact path-dependent Shapley values of a random forest, for every row of the book.
+
+Method (Lundberg, Erion and Lee, 2018, path-dependent TreeSHAP). For one
+tree, the expected output given the features in S is a sum over leaves
+``v_l * prod_{j in U_l} (o_j if j in S else z_j)``, where U_l are the
+distinct features split on the path to leaf l, ``o_j`` is 1 when the row
+follows every edge of feature j on that path, and ``z_j`` is the product
+of the cover ratios of those edges. Each leaf is therefore a product game
+over at most ``depth`` players whose value depends only on the row's 0/1
+pattern ``o``; its Shapley values for every pattern are tabulated once
+(2^u patterns per leaf), and explaining a row is a gather from those
+tables. Forest values are the mean over trees, as the forest's
+probability is the mean of its trees' leaf class shares.
+
+The fitted forest is read back from its saved Parquet node data (tree id,
+children, split, weighted class statistics), so no internal JVM call is
+needed. Node arrays are a bounded broadcast; the rows are explained in
+``mapInPandas`` over Arrow batches, spread over the cluster.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+# Deepest tree whose leaves can be tabulated, and the largest forest accepted.
+MAX_DEPTH = 12
+MAX_NODES = 2_000_000
+
+
+@dataclass(frozen=True)
+class Leaf:
+    value: float
+    features: tuple[int, ...]  # distinct features on the path, in first-seen order
+    zero: tuple[float, ...]  # product of cover ratios per feature
+    edges: tuple[tuple[int, int, float, bool], ...]  # (position in features, feature, threshold, goes_left)
+
+
+def read_forest_nodes(spark: SparkSession, model_path: str) -> list[list[dict]]:
+    """Node records per tree from a saved MLlib forest (``<model_path>/data``)."""
+    data = spark.read.parquet(f"{model_path}/data")
+    n = data.count()
+    if n > MAX_NODES:
+        raise ValueError(f"forest has {n} nodes; at most {MAX_NODES} can be explained")
+    trees: dict[int, list[dict]] = {}
+    for r in data.select("treeID", "nodeData").collect():
+        nd = r["nodeData"]
+        trees.setdefault(r["treeID"], []).append(
+            {
+                "id": nd["id"],
+                "stats": list(nd["impurityStats"]),
+                "left": nd["leftChild"],
+                "right": nd["rightChild"],
+                "feature": nd["split"]["featureIndex"],
+                "threshold": (nd["split"]["leftCategoriesOrThreshold"] or [0.0])[0],
+            }
+        )
+    return [sorted(trees[t], key=lambda d: d["id"]) for t in sorted(trees)]
+
+
+def tree_leaves(nodes: list[dict], positive: int = 1) -> list[Leaf]:
+    """Leaves of one tree with their merged path features and cover ratios."""
+    by_id = {d["id"]: d for d in nodes}
+    root = min(by_id)
+    leaves: list[Leaf] = []
+
+    def cover(d: dict) -> float:
+        return float(sum(d["stats"]))
+
+    def walk(node_id: int, path: list[tuple[int, float, bool, float]]) -> None:
+        d = by_id[node_id]
+        if d["left"] < 0:
+            total = cover(d)
+            value = d["stats"][positive] / total if total > 0 else 0.0
+            feats: list[int] = []
+            zero: dict[int, float] = {}
+            edges = []
+            for f, thr, left, ratio in path:
+                if f not in zero:
+                    feats.append(f)
+                    zero[f] = 1.0
+                zero[f] *= ratio
+                edges.append((feats.index(f), f, thr, left))
+            if len(feats) > MAX_DEPTH:
+                raise ValueError("tree too deep to tabulate")
+            leaves.append(Leaf(value, tuple(feats), tuple(zero[f] for f in feats), tuple(edges)))
+            return
+        parent = cover(d)
+        for child, left in ((d["left"], True), (d["right"], False)):
+            ratio = cover(by_id[child]) / parent if parent > 0 else 0.0
+            walk(child, path + [(d["feature"], d["threshold"], left, ratio)])
+
+    walk(root, [])
+    return leaves
+
+
+def leaf_table(leaf: Leaf) -> np.ndarray:
+    """Shapley values of a leaf's product game for every 0/1 pattern: (2^u, u)."""
+    u = len(leaf.features)
+    if u == 0:
+        return np.zeros((1, 0))
+    masks = np.arange(1 << u)
+    o = ((masks[:, None] >> np.arange(u)[None, :]) & 1).astype(float)
+    z = np.asarray(leaf.zero)
+    weights = np.array([math.factorial(k) * math.factorial(u - 1 - k) / math.factorial(u) for k in range(u)])
+    out = np.empty((1 << u, u))
+    for i in range(u):
+        coef = np.zeros((1 << u, u))
+        coef[:, 0] = 1.0
+        for j in range(u):
+            if j == i:
+                continue
+            shifted = np.zeros_like(coef)
+            shifted[:, 1:] = coef[:, :-1]
+            coef = coef * z[j] + shifted * o[:, j : j + 1]
+        out[:, i] = leaf.value * (o[:, i] - z[i]) * (coef @ weights)
+    return out
+
+
+def leaf_base(leaf: Leaf) -> float:
+    return leaf.value * float(np.prod(leaf.zero)) if leaf.zero else leaf.value
+
+
+def forest_base_value(forest: list[list[Leaf]]) -> float:
+    """Expected forest output under the node covers: mean over trees of sum of v_l * cover share."""
+    return float(np.mean([sum(leaf_base(lf) for lf in leaves) for leaves in forest]))
+
+
+def explain_matrix(x: np.ndarray, forest: list[list[Leaf]], tables: list[list[np.ndarray]]) -> np.ndarray:
+    """Shapley values (rows x slots) of the forest mean for a batch of rows."""
+    phi = np.zeros_like(x, dtype=float)
+    for leaves, tabs in zip(forest, tables):
+        for leaf, tab in zip(leaves, tabs):
+            u = len(leaf.features)
+            if u == 0:
+                continue
+            follow = np.ones((x.shape[0], u), dtype=bool)
+            for pos, f, thr, left in leaf.edges:
+                go_left = x[:, f] <= thr
+                follow[:, pos] &= go_left if left else ~go_left
+            mask = follow.astype(np.int64) @ (1 << np.arange(u))
+            phi[:, list(leaf.features)] += tab[mask]
+    return phi / max(len(forest), 1)
+
+
+def forest_from_model(spark: SparkSession, model_path: str) -> list[list[Leaf]]:
+    return [tree_leaves(nodes) for nodes in read_forest_nodes(spark, model_path)]
+
+
+_TABLES: dict[int, list[list[np.ndarray]]] = {}
+
+
+def tree_attributions(matrix: DataFrame, forest: list[list[Leaf]], key: str = "customer_id") -> DataFrame:
+    """(key, base_value, attributions) for every row of a model matrix (``features`` array)."""
+    spark = matrix.sparkSession
+    shipped = spark.sparkContext.broadcast(forest)
+    base = forest_base_value(forest)
+    token = id(forest)
+
+    def run(batches):
+        forest_local = shipped.value
+        if token not in _TABLES:
+            _TABLES[token] = [[leaf_table(lf) for lf in leaves] for leaves in forest_local]
+        tables = _TABLES[token]
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.stack(pdf["features"].to_numpy())
+            phi = explain_matrix(x, forest_local, tables)
+            yield pd.DataFrame({key: pdf[key], "base_value": base, "attributions": list(phi)})
+
+    schema = T.StructType(
+        [
+            T.StructField(key, T.StringType()),
+            T.StructField("base_value", T.DoubleType()),
+            T.StructField("attributions", T.ArrayType(T.DoubleType())),
+        ]
+    )
+    return matrix.select(key, "features").mapInPandas(run, schema)
+
+
+def brute_force_shapley(x: np.ndarray, forest: list[list[Leaf]]) -> np.ndarray:
+    """Path-dependent Shapley values of one row by enumerating every coalition (tests only)."""
+    slots = sorted({f for leaves in forest for lf in leaves for f in lf.features})
+    n = len(slots)
+
+    def value(present: set[int]) -> float:
+        total = 0.0
+        for leaves in forest:
+            for lf in leaves:
+                w = lf.value
+                for pos, f in enumerate(lf.features):
+                    if f in present:
+                        ok = all(((x[ff] <= thr) == left) for p, ff, thr, left in lf.edges if p == pos)
+                        w *= 1.0 if ok else 0.0
+                    else:
+                        w *= lf.zero[pos]
+                total += w
+        return total / len(forest)
+
+    phi = np.zeros(len(x))
+    for idx, i in enumerate(slots):
+        others = [s for s in slots if s != i]
+        for size in range(n):
+            weight = math.factorial(size) * math.factorial(n - size - 1) / math.factorial(n)
+            for combo in _combinations(others, size):
+                s = set(combo)
+                phi[i] += weight * (value(s | {i}) - value(s))
+    return phi
+
+
+def _combinations(items: list[int], size: int):
+    from itertools import combinations
+
+    return combinations(items, size)
