@@ -573,3 +573,17 @@ def tree_attributions(spark: SparkSession, tables_dir: str) -> DataFrame:
     forest = treeshap.forest_from_model(spark, path)
     matrix = fitted.pre.transform(engineer_features(spark, tables_dir), vector_col=None)
     return treeshap.tree_attributions(matrix, forest)
+
+
+def kernel_attributions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kernel Shapley estimates of the logistic candidate for every customer_360 row."""
+    from pyspark.sql import functions as F
+
+    from churnscope.operators import kernel_shap
+
+    rows = _model_rows(spark, tables_dir)
+    train = rows.where(F.col("split") == "train")
+    fitted = models.fit("logistic_regression", train, None, models.REFERENCE)
+    train_matrix = fitted.pre.transform(train, vector_col=None).select("features")
+    matrix = fitted.pre.transform(engineer_features(spark, tables_dir), vector_col=None)
+    return kernel_shap.kernel_attributions(matrix, fitted.model, train_matrix)
