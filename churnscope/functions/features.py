@@ -194,14 +194,15 @@ def _sql_yes(col: str) -> str:
     return f"coalesce(CAST(regexp_full_match({col}, '{YES_STRIPPED[1:-1]}') AS INTEGER), 0)"
 
 
-def engineer_features_sql(source: str = "v") -> str:
+def engineer_features_sql(source: str = "v", keep: tuple[str, ...] = ("customer_id",)) -> str:
     """DuckDB reference SQL of ``engineer_features`` over a relation ``source``."""
+    kept = ", ".join(keep)
     ts = " + ".join(_sql_yes(a) for a in ADDONS)
     ps = " + ".join(_sql_yes(a) for a in PROTECTION_ADDONS)
     cats = ", ".join(c for c in CATEGORICAL_FEATURES if c != "tenure_group")
     return f"""
     WITH s AS (
-      SELECT customer_id,
+      SELECT {kept},
              coalesce(TRY_CAST(trunc(TRY_CAST(tenure AS DOUBLE)) AS INTEGER), 0) AS tenure,
              coalesce(CASE WHEN isnan(TRY_CAST(monthly_charges AS DOUBLE)) THEN 0.0
                            ELSE TRY_CAST(monthly_charges AS DOUBLE) END, 0.0) AS monthly_charges,
@@ -222,7 +223,7 @@ def engineer_features_sql(source: str = "v") -> str:
                   ELSE '49+' END AS tenure_group
       FROM s
     )
-    SELECT customer_id, tenure, monthly_charges, total_charges, total_services,
+    SELECT {kept}, tenure, monthly_charges, total_charges, total_services,
            protection_services, avg_monthly_spend_ratio,
            round_even((monthly_charges - avg_monthly_spend_ratio) * 10000, 0) / 10000
              AS charge_trend_delta,

@@ -338,3 +338,42 @@ def feature_labels(linear_model: DataFrame) -> DataFrame:
         slot_label_col(name).alias("label"),
         slot_concept_col(name).alias("concept"),
     )
+
+
+def _linear_attributions_sql() -> str:
+    from churnscope.functions.features import CATEGORICAL_FEATURES, engineer_features_sql
+
+    wide = """
+      SELECT c.customer_id, c.gender, c.senior_citizen, c.partner, c.dependents, c.tenure,
+             s.phone_service, s.multiple_lines, s.internet_service, s.online_security,
+             s.online_backup, s.device_protection, s.tech_support, s.streaming_tv,
+             s.streaming_movies, a.contract, a.paperless_billing, a.payment_method,
+             a.monthly_charges, a.total_charges, ch.churn, ch.churn_flag
+      FROM customers c JOIN services s USING (customer_id)
+      JOIN accounts a USING (customer_id) JOIN churn_status ch USING (customer_id)"""
+    numeric = " UNION ALL ".join(
+        f"SELECT rid, '{c}' AS slot, CAST({c} AS DOUBLE) AS x FROM f" for c in NUMERIC_FEATURES
+    )
+    indicators = " UNION ALL ".join(
+        f"SELECT rid, '{c}_' || {c} AS slot, 1.0 AS x FROM f WHERE {c} IS NOT NULL" for c in CATEGORICAL_FEATURES
+    )
+    return f"""
+WITH v AS ({wide}), r AS (SELECT row_number() OVER () AS rid, * FROM v),
+f AS ({engineer_features_sql('r', ('rid', 'customer_id'))}),
+xs AS ({numeric} UNION ALL {indicators}),
+lm AS (SELECT * FROM linear_model WHERE slot_index >= 0),
+b AS (SELECT coefficient AS intercept FROM linear_model WHERE slot_index = -1),
+a AS (
+  SELECT f.rid, f.customer_id, lm.slot_index,
+         lm.coefficient * (coalesce(xs.x, 0.0) - lm.center) / lm.scale AS attr
+  FROM f CROSS JOIN lm LEFT JOIN xs ON xs.rid = f.rid AND xs.slot = lm.slot_name
+)
+SELECT customer_id, (SELECT intercept FROM b) AS base_value,
+       list(attr ORDER BY slot_index) AS attributions,
+       (SELECT intercept FROM b) + sum(attr) AS log_odds,
+       1 / (1 + exp(-((SELECT intercept FROM b) + sum(attr)))) AS churn_probability
+FROM a GROUP BY rid, customer_id
+"""
+
+
+LINEAR_ATTRIBUTIONS_SQL = _linear_attributions_sql()

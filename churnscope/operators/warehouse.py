@@ -9,7 +9,7 @@ wide view every later report, feature and scoring step reads.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -132,13 +132,16 @@ def typed_extract(extract: DataFrame) -> DataFrame:
 def load_rule_errors(typed: DataFrame) -> DataFrame:
     """Add ``errors``: every schema rule the row breaks, in a fixed order.
 
-    A ``customer_id`` on two or more extract rows fails all of them, so
-    rows are counted per id with a window partitioned by the key.
+    A ``customer_id`` on two or more extract rows fails all of them. Rows
+    are counted per id with a partial (map-side) aggregate joined back on
+    the key, so even an id holding a large share of the rows is counted
+    without gathering its rows in one task.
     """
-    per_id = F.count(F.lit(1)).over(Window.partitionBy(KEY))
+    copies = typed.groupBy(KEY).agg(F.count(F.lit(1)).alias("_copies"))
+    typed = typed.join(copies, typed[KEY].eqNullSafe(copies[KEY]), "left").drop(copies[KEY])
     checks: list[Column] = [
         F.when(F.col(KEY).isNull(), F.lit("customer_id_not_null")),
-        F.when(per_id > 1, F.lit("customer_id_unique")),
+        F.when(F.col("_copies") > 1, F.lit("customer_id_unique")),
     ]
     for c in WIDE_COLUMNS[1:]:
         if c != "total_charges":
@@ -147,7 +150,7 @@ def load_rule_errors(typed: DataFrame) -> DataFrame:
         checks.append(F.when(~F.col(c).isin(list(values)), F.lit(f"{c}_allowed")))
     for c in NON_NEGATIVE:
         checks.append(F.when(F.col(c) < 0, F.lit(f"{c}_non_negative")))
-    return typed.withColumn("errors", F.array_compact(F.array(*checks)))
+    return typed.withColumn("errors", F.array_compact(F.array(*checks))).drop("_copies")
 
 
 def normalize_tables(wide: DataFrame) -> dict[str, DataFrame]:

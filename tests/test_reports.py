@@ -75,3 +75,21 @@ def test_histograms_sum_to_rows(spark):
             want = wide.where((F.col("churn") == churn) & F.col(col).isNotNull()).count()
             assert totals.get((col, churn), 0) == want
     assert hist.groupBy("column_name", "churn").count().where("count != 30").count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_linear_attributions_match_reference_sql(spark, folder):
+    from churnscope.operators import explain
+
+    tables = data_dir(folder)
+    assert_same(jobs.linear_attributions(spark, tables), duck(tables), explain.LINEAR_ATTRIBUTIONS_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_engineer_features_match_reference_sql(spark, folder):
+    from churnscope.functions.features import engineer_features_sql
+    from churnscope.operators.warehouse import CUSTOMER_360_SQL
+
+    tables = data_dir(folder)
+    sql = f"WITH v AS ({CUSTOMER_360_SQL}) SELECT * FROM ({engineer_features_sql('v')})"
+    assert_same(jobs.engineer_features(spark, tables), duck(tables), sql)
