@@ -242,3 +242,12 @@ def engineer_features_sql(source: str = "v", keep: tuple[str, ...] = ("customer_
            {cats}, tenure_group
     FROM d
     """
+
+
+def _engineer_features_of_view_sql() -> str:
+    from churnscope.operators.warehouse import CUSTOMER_360_SQL
+
+    return f"WITH v AS ({CUSTOMER_360_SQL}) SELECT * FROM ({engineer_features_sql('v')})"
+
+
+ENGINEER_FEATURES_SQL = _engineer_features_of_view_sql()

@@ -156,36 +156,49 @@ def active_factors(wide: DataFrame, model: LinearModel) -> DataFrame:
     )
 
 
-def _by_strength(a: Column, b: Column) -> Column:
-    ia, ib = F.abs(a["raw_impact"]), F.abs(b["raw_impact"])
-    return (
-        F.when(ia > ib, -1)
-        .when(ia < ib, 1)
-        .when(a["slot_index"] < b["slot_index"], -1)
-        .when(a["slot_index"] > b["slot_index"], 1)
-        .otherwise(0)
-    )
-
-
 def with_reasons(scored: DataFrame, model: LinearModel, top_n: int = 3) -> DataFrame:
     """Add ``risk_factors`` and ``protective_factors`` to rows carrying attributions.
 
-    Active factors are sorted once per row by |impact| (ties by slot), then
-    walked keeping only the first factor of each concept whatever its sign;
-    up to ``top_n`` of each sign are kept, in walk order. A zero impact
-    takes its concept but joins neither list.
+    Active factors are walked by |impact| (ties by slot), keeping only the
+    first factor of each concept whatever its sign; up to ``top_n`` of each
+    sign are kept, in walk order. A zero impact takes its concept but joins
+    neither list. The walk is two natural-order sorts of structs and one
+    linear filter: sorted by (concept, -|impact|, slot) the strongest factor
+    of a concept is the first of its run, and the survivors are re-sorted by
+    (-|impact|, slot).
     """
-    staged = scored.withColumn("_ordered", F.array_sort(active_factor_array(model), _by_strength))
-    ordered = F.col("_ordered")
-    staged = staged.withColumn(
-        "_kept",
-        F.filter(
-            ordered,
-            lambda f, i: ~F.array_contains(
-                F.transform(F.slice(ordered, F.lit(1), i), lambda g: g["concept"]), f["concept"]
-            ),
-        ),
+
+    def keyed_by_concept(f: Column) -> Column:
+        return F.struct(
+            f["concept"].alias("concept"),
+            (-F.abs(f["raw_impact"])).alias("strength"),
+            f["slot_index"].alias("slot_index"),
+            f["feature"].alias("feature"),
+            f["label"].alias("label"),
+            f["raw_impact"].alias("raw_impact"),
+            f["value"].alias("value"),
+            f["value_text"].alias("value_text"),
+        )
+
+    by_concept = F.array_sort(F.transform(active_factor_array(model), keyed_by_concept))
+    staged = scored.withColumn("_by_concept", by_concept)
+    runs = F.col("_by_concept")
+    strongest = F.filter(
+        runs, lambda f, i: (i == 0) | (f["concept"] != F.element_at(runs, F.greatest(i, F.lit(1)))["concept"])
     )
+
+    def keyed_by_strength(f: Column) -> Column:
+        return F.struct(
+            f["strength"].alias("strength"),
+            f["slot_index"].alias("slot_index"),
+            f["feature"].alias("feature"),
+            f["label"].alias("label"),
+            f["raw_impact"].alias("raw_impact"),
+            f["value"].alias("value"),
+            f["value_text"].alias("value_text"),
+        )
+
+    staged = staged.withColumn("_kept", F.array_sort(F.transform(strongest, keyed_by_strength)))
     kept = F.col("_kept")
 
     def entry(f: Column) -> Column:
@@ -200,7 +213,7 @@ def with_reasons(scored: DataFrame, model: LinearModel, top_n: int = 3) -> DataF
     risk = F.transform(F.slice(F.filter(kept, lambda f: f["raw_impact"] > 0), 1, top_n), entry)
     protective = F.transform(F.slice(F.filter(kept, lambda f: f["raw_impact"] < 0), 1, top_n), entry)
     return staged.withColumn("risk_factors", risk).withColumn("protective_factors", protective).drop(
-        "_ordered", "_kept"
+        "_by_concept", "_kept"
     )
 
 
@@ -377,3 +390,37 @@ FROM a GROUP BY rid, customer_id
 
 
 LINEAR_ATTRIBUTIONS_SQL = _linear_attributions_sql()
+
+
+def _recommend_action_sql() -> str:
+    from churnscope.functions.features import YES_STRIPPED
+    from churnscope.functions.labels import ACTIONS
+    from churnscope.sources.tables import ADDONS
+
+    total = " + ".join(
+        f"coalesce(CAST(regexp_full_match({a}, '{YES_STRIPPED[1:-1]}') AS INTEGER), 0)" for a in ADDONS
+    )
+    texts = " ".join(f"WHEN '{code}' THEN '{text}'" for code, text in ACTIONS)
+    return f"""
+WITH v AS (
+  SELECT c.customer_id, c.tenure, s.internet_service, s.tech_support, a.contract, a.payment_method,
+         a.monthly_charges, {total} AS total_services
+  FROM customers c JOIN services s USING (customer_id)
+  JOIN accounts a USING (customer_id) JOIN churn_status ch USING (customer_id)
+), coded AS (
+  SELECT customer_id,
+         CASE WHEN coalesce(contract = 'Month-to-month' AND tenure < 12, false) THEN 'offer_term_contract'
+              WHEN coalesce(tech_support = 'No' AND internet_service IS DISTINCT FROM 'No', false)
+                THEN 'bundle_tech_support'
+              WHEN coalesce(payment_method IN ('Electronic check', 'Mailed check'), false) THEN 'move_to_autopay'
+              WHEN coalesce(internet_service = 'Fiber optic' AND monthly_charges > 80, false)
+                THEN 'line_check_plan_review'
+              WHEN total_services <= 1 THEN 'add_protection'
+              ELSE 'courtesy_call' END AS action_code
+  FROM v
+)
+SELECT customer_id, action_code, CASE action_code {texts} END AS action_text FROM coded
+"""
+
+
+RECOMMEND_ACTION_SQL = _recommend_action_sql()

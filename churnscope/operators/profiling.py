@@ -10,6 +10,10 @@ schema, not by the data.
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -232,26 +236,26 @@ GROUP BY column_name, value
 
 
 def correlation_matrix(features: DataFrame, variables: tuple[str, ...] = CORRELATION_VARIABLES) -> DataFrame:
-    """Pearson r for every ordered pair of variables, in one aggregate pass.
+    """Pearson r for every ordered pair of variables (NULL when either is constant).
 
-    r is NULL when either variable is constant (also on the diagonal).
+    MLlib's ``Correlation`` reduces the rows to one Gramian with a tree
+    aggregate; only the k x k matrix (225 numbers) reaches the driver.
     """
-    pairs = [(i, j) for i in range(len(variables)) for j in range(i + 1, len(variables))]
-    x = {v: F.col(v).cast("double") for v in variables}
-    aggs = [F.stddev_pop(x[v]).alias(f"s{i}") for i, v in enumerate(variables)]
-    aggs += [F.covar_pop(x[variables[i]], x[variables[j]]).alias(f"c{i}_{j}") for i, j in pairs]
-    stats = features.agg(*aggs)
-    entries = []
-    for i, a in enumerate(variables):
-        for j, b in enumerate(variables):
-            si, sj = F.col(f"s{i}"), F.col(f"s{j}")
-            if i == j:
-                r = F.when(si > 0, F.lit(1.0))
-            else:
-                lo, hi = min(i, j), max(i, j)
-                r = F.when((si > 0) & (sj > 0), F.col(f"c{lo}_{hi}") / (si * sj))
-            entries.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), r.alias("r")))
-    return stats.select(F.inline(F.array(*entries)))
+    spark = features.sparkSession
+    vec = features.select(
+        array_to_vector(F.array(*[F.col(v).cast("double") for v in variables])).alias("v")
+    )
+    k = len(variables)
+    if vec.limit(2).count() < 2:
+        values = [[float("nan")] * k for _ in range(k)]
+    else:
+        values = Correlation.corr(vec, "v").head()[0].toArray().tolist()
+    rows = [
+        (a, b, None if math.isnan(values[i][j]) else float(values[i][j]))
+        for i, a in enumerate(variables)
+        for j, b in enumerate(variables)
+    ]
+    return spark.createDataFrame(rows, "a string, b string, r double")
 
 
 def target_correlation(matrix: DataFrame, target: str = "churn_flag") -> DataFrame:
@@ -423,3 +427,62 @@ SELECT CAST(coalesce(coalesce(tenure, 0) < 6 AND contract = 'Month-to-month' AND
        count(*) AS customers, CAST(sum(churn_flag) AS BIGINT) AS churned, avg(churn_flag) AS churn_rate
 FROM v GROUP BY 1 ORDER BY 1
 """
+
+
+def _corr_sql() -> str:
+    variables = CORRELATION_VARIABLES
+    parts = []
+    for a in variables:
+        for b in variables:
+            if a == b:
+                r = f"CASE WHEN stddev_pop({a}) > 0 THEN 1.0 END"
+            else:
+                r = (
+                    f"CASE WHEN stddev_pop({a}) > 0 AND stddev_pop({b}) > 0 "
+                    f"THEN covar_pop({a}, {b}) / (stddev_pop({a}) * stddev_pop({b})) END"
+                )
+            parts.append(f"SELECT '{a}' AS a, '{b}' AS b, {r} AS r FROM f")
+    return f"""
+WITH e AS ({_features_with_label_sql()}), f AS (SELECT * FROM e)
+{" UNION ALL ".join(parts)}
+"""
+
+
+def _features_with_label_sql() -> str:
+    from churnscope.functions.features import engineer_features_sql
+
+    return f"WITH v AS ({_WIDE_SQL}) SELECT * FROM ({engineer_features_sql('v', ('customer_id', 'churn_flag'))})"
+
+
+CORRELATION_MATRIX_SQL = _corr_sql()
+
+TARGET_CORRELATION_SQL = f"""
+WITH m AS ({CORRELATION_MATRIX_SQL})
+SELECT a AS feature, round(r, 3) AS r FROM m
+WHERE b = 'churn_flag' AND a <> 'churn_flag'
+"""
+
+COLLINEAR_PAIRS_SQL = f"""
+WITH m AS ({CORRELATION_MATRIX_SQL}),
+o AS (SELECT * FROM (VALUES {", ".join(f"('{f}', {i})" for i, f in enumerate(NUMERIC_FEATURES))}) t(name, pos))
+SELECT m.a, m.b, round(m.r, 3) AS r
+FROM m JOIN o oa ON oa.name = m.a JOIN o ob ON ob.name = m.b
+WHERE oa.pos < ob.pos AND abs(m.r) > 0.8
+"""
+
+FEATURE_SEPARATION_SQL = f"""
+WITH f AS ({_features_with_label_sql()})
+{" UNION ALL ".join(
+    f"SELECT '{c}' AS feature, round(avg({c}) FILTER (WHERE churn_flag = 1), 3) AS churned_mean, "
+    f"round(avg({c}) FILTER (WHERE churn_flag = 0), 3) AS retained_mean, "
+    f"round(CASE WHEN stddev_pop({c}) > 0 AND stddev_pop(churn_flag) > 0 THEN covar_pop({c}, churn_flag) "
+    f"/ (stddev_pop({c}) * stddev_pop(churn_flag)) END, 3) AS r_with_churn FROM f"
+    for c in SEPARATION_FEATURES)}
+"""
+
+SERVICE_DEPTH_CURVE_SQL = f"""
+WITH v AS ({_WIDE_SQL})
+SELECT CAST({" + ".join(f"(CASE WHEN {a} = 'Yes' THEN 1 ELSE 0 END)" for a in ("online_security", "online_backup", "device_protection", "tech_support", "streaming_tv", "streaming_movies"))} AS INTEGER) AS total_services,
+       avg(churn_flag) AS churn_rate, count(*) AS customers
+FROM v GROUP BY 1 ORDER BY 1
+"""

@@ -87,9 +87,68 @@ def test_linear_attributions_match_reference_sql(spark, folder):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_engineer_features_match_reference_sql(spark, folder):
-    from churnscope.functions.features import engineer_features_sql
-    from churnscope.operators.warehouse import CUSTOMER_360_SQL
+    from churnscope.functions.features import ENGINEER_FEATURES_SQL
 
     tables = data_dir(folder)
-    sql = f"WITH v AS ({CUSTOMER_360_SQL}) SELECT * FROM ({engineer_features_sql('v')})"
+    sql = ENGINEER_FEATURES_SQL
     assert_same(jobs.engineer_features(spark, tables), duck(tables), sql)
+
+
+MORE = [
+    ("recommend_action", "explain", "RECOMMEND_ACTION_SQL"),
+    ("correlation_matrix", "profiling", "CORRELATION_MATRIX_SQL"),
+    ("target_correlation", "profiling", "TARGET_CORRELATION_SQL"),
+    ("collinear_pairs", "profiling", "COLLINEAR_PAIRS_SQL"),
+    ("feature_separation", "profiling", "FEATURE_SEPARATION_SQL"),
+    ("service_depth_curve", "profiling", "SERVICE_DEPTH_CURVE_SQL"),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,module,const", MORE, ids=[m[0] for m in MORE])
+def test_more_reference_sql(spark, folder, name, module, const):
+    import importlib
+
+    sql = getattr(importlib.import_module(f"churnscope.operators.{module}"), const)
+    tables = data_dir(folder)
+    assert_same(getattr(jobs, name)(spark, tables), duck(tables), sql, places=5)
+
+
+def test_reason_codes_follow_the_walk(spark):
+    """Reason lists equal a plain Python walk over each subscriber's active factors."""
+    tables = data_dir("odd")
+    factors = jobs.active_factors(spark, tables)
+    from churnscope.operators.explain import LinearModel
+    from churnscope.sources.tables import read_table
+
+    model = LinearModel.from_table(read_table(spark, tables, "linear_model"))
+    order = {s.name: s.index for s in model.slots}
+    raw = {}
+    wide = jobs.customer_360(spark, tables)
+    from churnscope.functions.features import engineer_features
+    from churnscope.operators.explain import with_linear_scores
+
+    scored = with_linear_scores(engineer_features(wide), model).select("customer_id", "attributions").collect()
+    for r in scored:
+        raw.setdefault(r.customer_id, []).append(r.attributions)
+    single = {cid for cid, v in raw.items() if len(v) == 1}
+    by_customer = {}
+    for r in factors.collect():
+        if r.customer_id in single:
+            by_customer.setdefault(r.customer_id, []).append(r)
+    got = {r.customer_id: r for r in jobs.reason_codes(spark, tables).collect() if r.customer_id in single}
+    for cid, rows in list(by_customer.items())[:400]:
+        attrs = raw[cid][0]
+        walk = sorted(rows, key=lambda f: (-abs(attrs[order[f.feature]]), order[f.feature]))
+        seen, risk, prot = set(), [], []
+        for f in walk:
+            if f.concept in seen:
+                continue
+            seen.add(f.concept)
+            impact = attrs[order[f.feature]]
+            if impact > 0 and len(risk) < 3:
+                risk.append(f.feature)
+            elif impact < 0 and len(prot) < 3:
+                prot.append(f.feature)
+        assert [x.feature for x in got[cid].risk_factors] == risk
+        assert [x.feature for x in got[cid].protective_factors] == prot
