@@ -117,25 +117,27 @@ def linear_attributions(wide: DataFrame, model: LinearModel) -> DataFrame:
 
 
 def factor_structs(model: LinearModel) -> Column:
-    """Every slot as a struct (with its activity), from engineered features plus attributions."""
-    items = []
-    for i, slot in enumerate(model.slots):
-        numeric = slot.indicator is None
-        items.append(
-            F.struct(
-                F.lit(slot.index).alias("slot_index"),
-                F.lit(slot.name).alias("feature"),
-                F.lit(slot_concept(slot.name)).alias("concept"),
-                F.lit(slot_label(slot.name)).alias("label"),
-                F.col("attributions")[i].alias("raw_impact"),
-                (round_half_up(F.col(slot.name).cast("double"), 2) if numeric else F.lit(None).cast("double")).alias(
-                    "value"
-                ),
-                (F.lit(None).cast("string") if numeric else F.lit("yes")).alias("value_text"),
-                model.active(slot).alias("active"),
-            )
-        )
-    return F.array(*items)
+    """Every slot as a struct (with its activity), from engineered features plus attributions.
+
+    Slot constants (index, name, concept, label) are literal arrays zipped
+    with the per-row arrays, which keeps the generated code small.
+    """
+    slots = model.slots
+    values = [
+        round_half_up(F.col(s.name).cast("double"), 2) if s.indicator is None else F.lit(None).cast("double")
+        for s in slots
+    ]
+    texts = [F.lit(None).cast("string") if s.indicator is None else F.lit("yes") for s in slots]
+    return F.arrays_zip(
+        F.lit([s.index for s in slots]).alias("slot_index"),
+        F.lit([s.name for s in slots]).alias("feature"),
+        F.lit([slot_concept(s.name) for s in slots]).alias("concept"),
+        F.lit([slot_label(s.name) for s in slots]).alias("label"),
+        F.col("attributions").alias("raw_impact"),
+        F.array(*values).alias("value"),
+        F.array(*texts).alias("value_text"),
+        F.array(*[model.active(s) for s in slots]).alias("active"),
+    )
 
 
 def active_factor_array(model: LinearModel) -> Column:
