@@ -232,3 +232,61 @@ def one_hot_slots(spark, pre: Preprocessor) -> DataFrame:
     return spark.createDataFrame(
         pre.slots(), "slot_index int, column_name string, level string, slot_name string"
     )
+
+
+def _prep_sql() -> dict[str, str]:
+    from churnscope.functions.features import ENGINEER_FEATURES_SQL
+
+    feats = ENGINEER_FEATURES_SQL
+    train = f"""
+  f AS ({feats}),
+  l AS (SELECT DISTINCT customer_id, split FROM model_scores),
+  tr AS (SELECT f.* FROM f JOIN l USING (customer_id) WHERE l.split = 'train')"""
+    wide = """
+  v AS (SELECT c.customer_id, ch.churn_flag
+        FROM customers c JOIN services s USING (customer_id)
+        JOIN accounts a USING (customer_id) JOIN churn_status ch USING (customer_id)),
+  l2 AS (SELECT DISTINCT customer_id, split FROM model_scores),
+  t AS (SELECT v.churn_flag FROM v JOIN l2 USING (customer_id) WHERE l2.split = 'train')"""
+    weights = f"""
+WITH {wide}, c AS (SELECT churn_flag, count(*) AS rows FROM t GROUP BY churn_flag)
+SELECT churn_flag, rows,
+       CAST((SELECT count(*) FROM t) AS DOUBLE) / (2 * rows) AS balanced_weight,
+       CASE WHEN churn_flag = 1 THEN CAST((SELECT count(*) FROM t WHERE churn_flag = 0) AS DOUBLE) / rows
+            ELSE 1.0 END AS boosting_weight
+FROM c
+"""
+    stats = ", ".join(
+        f"avg(CAST({c} AS DOUBLE)) AS m_{c}, "
+        f"CASE WHEN coalesce(stddev_pop(CAST({c} AS DOUBLE)), 0) = 0 THEN 1.0 "
+        f"ELSE stddev_pop(CAST({c} AS DOUBLE)) END AS s_{c}"
+        for c in NUMERIC_FEATURES
+    )
+    scaled = " UNION ALL ".join(
+        f"SELECT f.customer_id, '{c}' AS feature, CAST(f.{c} AS DOUBLE) AS value, "
+        f"(CAST(f.{c} AS DOUBLE) - st.m_{c}) / st.s_{c} AS z FROM f, st"
+        for c in NUMERIC_FEATURES
+    )
+    scale = f"WITH {train}, st AS (SELECT {stats} FROM tr) {scaled}"
+    longs = " UNION ALL ".join(
+        f"SELECT {i} AS pos, '{c}' AS column_name, CAST({c} AS VARCHAR) AS level FROM tr WHERE {c} IS NOT NULL"
+        for i, c in enumerate(CATEGORICAL_FEATURES)
+    )
+    onehot = f"""
+WITH {train}, lv AS (SELECT DISTINCT pos, column_name, level FROM ({longs})),
+ranked AS (
+  SELECT pos, column_name, level, count(*) OVER (PARTITION BY column_name) AS n,
+         row_number() OVER (PARTITION BY column_name ORDER BY level) AS k
+  FROM lv
+), kept AS (SELECT * FROM ranked WHERE n <> 2 OR k = 2)
+SELECT CAST(row_number() OVER (ORDER BY pos, level) + {len(NUMERIC_FEATURES) - 1} AS INTEGER) AS slot_index,
+       column_name, level, column_name || '_' || level AS slot_name
+FROM kept
+"""
+    return {"class_weights": weights, "standard_scale": scale, "one_hot_encode": onehot}
+
+
+_PREP_SQL = _prep_sql()
+CLASS_WEIGHTS_SQL = _PREP_SQL["class_weights"]
+STANDARD_SCALE_SQL = _PREP_SQL["standard_scale"]
+ONE_HOT_ENCODE_SQL = _PREP_SQL["one_hot_encode"]

@@ -101,6 +101,9 @@ MORE = [
     ("collinear_pairs", "profiling", "COLLINEAR_PAIRS_SQL"),
     ("feature_separation", "profiling", "FEATURE_SEPARATION_SQL"),
     ("service_depth_curve", "profiling", "SERVICE_DEPTH_CURVE_SQL"),
+    ("class_weights", "prep", "CLASS_WEIGHTS_SQL"),
+    ("standard_scale", "prep", "STANDARD_SCALE_SQL"),
+    ("one_hot_encode", "prep", "ONE_HOT_ENCODE_SQL"),
 ]
 
 
