@@ -587,3 +587,52 @@ def kernel_attributions(spark: SparkSession, tables_dir: str) -> DataFrame:
     train_matrix = fitted.pre.transform(train, vector_col=None).select("features")
     matrix = fitted.pre.transform(engineer_features(spark, tables_dir), vector_col=None)
     return kernel_shap.kernel_attributions(matrix, fitted.model, train_matrix)
+
+
+# --- the extract steps on their own ---------------------------------------------
+
+
+def _extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from churnscope.sources.tables import table_path
+
+    return warehouse.read_extract(spark, table_path(tables_dir, "subscriber_extract"))
+
+
+def read_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw extract read with an explicit all-string schema."""
+    return _extract(spark, tables_dir)
+
+
+def rename_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The extract with warehouse (snake_case) column names, values untouched."""
+    return warehouse.rename_columns(_extract(spark, tables_dir))
+
+
+def coerce_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed extract: numeric text coerced, churn_flag derived, other text as sent."""
+    return warehouse.typed_extract(_extract(spark, tables_dir))
+
+
+def derive_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each extract row's id, churn text and 0/1 label."""
+    from pyspark.sql import functions as F
+
+    renamed = warehouse.rename_columns(_extract(spark, tables_dir))
+    return renamed.select("customer_id", "churn", warehouse.derive_label(F.col("churn")).alias("churn_flag"))
+
+
+def normalize_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts of the four tables the passing extract rows split into."""
+    from functools import reduce
+
+    from pyspark.sql import functions as F
+
+    from churnscope.plans.load import checked_extract
+    from churnscope.sources.tables import WIDE_COLUMNS
+
+    passing = checked_extract(_extract(spark, tables_dir)).where(F.size("errors") == 0).select(*WIDE_COLUMNS)
+    parts = [
+        t.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+        for name, t in warehouse.normalize_tables(passing).items()
+    ]
+    return reduce(DataFrame.unionByName, parts)

@@ -244,3 +244,19 @@ WHERE copies = 1
   AND monthly_charges >= 0 AND (total_charges IS NULL OR total_charges >= 0)
   AND churn IN ('Yes', 'No')
 """
+
+
+READ_EXTRACT_SQL = "SELECT * FROM subscriber_extract"
+
+RENAME_COLUMNS_SQL = "SELECT " + ", ".join(f"{k} AS {v}" for k, v in EXTRACT_HEADERS.items()) + " FROM subscriber_extract"
+
+DERIVE_LABEL_SQL = """
+SELECT customerID AS customer_id, Churn AS churn, CASE WHEN Churn = 'Yes' THEN 1 ELSE 0 END AS churn_flag
+FROM subscriber_extract
+"""
+
+NORMALIZE_TABLES_SQL = f"""
+WITH passing AS ({LOAD_WAREHOUSE_SQL})
+SELECT t.table_name, (SELECT count(*) FROM passing) AS rows
+FROM (VALUES ('customers'), ('accounts'), ('services'), ('churn_status')) t(table_name)
+"""

@@ -50,3 +50,14 @@ def test_half_up_rates(spark):
     got = df.select(ratio_half_up("n", "d", 2).alias("r"), pct(F.col("n"), F.col("d")).alias("p"))
     rows = [tuple(r) for r in got.collect()]
     assert rows == [(0.13, 12.5), (0.33, 33.33), (0.67, 66.67), (-0.13, -12.5), (None, None)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize(
+    "name,const",
+    [("read_extract", "READ_EXTRACT_SQL"), ("rename_columns", "RENAME_COLUMNS_SQL"),
+     ("derive_label", "DERIVE_LABEL_SQL"), ("normalize_tables", "NORMALIZE_TABLES_SQL")],
+)
+def test_extract_steps_match_reference_sql(spark, folder, name, const):
+    tables = data_dir(folder)
+    assert_same(getattr(jobs, name)(spark, tables), duck(tables), getattr(warehouse, const))
