@@ -355,7 +355,8 @@ def feature_labels(linear_model: DataFrame) -> DataFrame:
     )
 
 
-def _linear_attributions_sql() -> str:
+def _linear_attribution_ctes() -> str:
+    """CTEs ending in ``a(rid, customer_id, slot_index, slot_name, x, attr)`` and ``f`` (features)."""
     from churnscope.functions.features import CATEGORICAL_FEATURES, engineer_features_sql
 
     wide = """
@@ -379,10 +380,14 @@ xs AS ({numeric} UNION ALL {indicators}),
 lm AS (SELECT * FROM linear_model WHERE slot_index >= 0),
 b AS (SELECT coefficient AS intercept FROM linear_model WHERE slot_index = -1),
 a AS (
-  SELECT f.rid, f.customer_id, lm.slot_index,
+  SELECT f.rid, f.customer_id, lm.slot_index, lm.slot_name, coalesce(xs.x, 0.0) AS x,
          lm.coefficient * (coalesce(xs.x, 0.0) - lm.center) / lm.scale AS attr
   FROM f CROSS JOIN lm LEFT JOIN xs ON xs.rid = f.rid AND xs.slot = lm.slot_name
-)
+)"""
+
+
+def _linear_attributions_sql() -> str:
+    return _linear_attribution_ctes() + """
 SELECT customer_id, (SELECT intercept FROM b) AS base_value,
        list(attr ORDER BY slot_index) AS attributions,
        (SELECT intercept FROM b) + sum(attr) AS log_odds,
@@ -391,6 +396,63 @@ FROM a GROUP BY rid, customer_id
 """
 
 
+def _label_sql(name: str) -> str:
+    from churnscope.functions.labels import LABEL_SUFFIXES, SLOT_LABELS
+
+    fixed = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in SLOT_LABELS.items())
+    rules = " ".join(
+        f"WHEN ends_with({name}, '{suffix}') THEN '{template.split('{}')[0]}' || "
+        f"replace(left({name}, length({name}) - {len(suffix)}), '_', ' ') || '{template.split('{}')[1]}'"
+        for suffix, template in LABEL_SUFFIXES
+    )
+    return f"CASE {name} {fixed} ELSE CASE {rules} ELSE replace({name}, '_', ' ') END END"
+
+
+def _concept_sql(name: str) -> str:
+    from churnscope.functions.labels import CONCEPTS
+
+    def lookup(expr: str) -> str:
+        return "CASE " + expr + " " + " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in CONCEPTS.items()) + " END"
+
+    base = f"regexp_extract({name}, '^(.*)_[^_]*$', 1)"
+    return f"coalesce({lookup(name)}, {lookup(base)}, {name})"
+
+
+def _active_factors_sql() -> str:
+    numeric = ", ".join(f"'{c}'" for c in NUMERIC_FEATURES)
+    flags = ", ".join(f"'{c}'" for c in FLAG_FEATURES)
+    return _linear_attribution_ctes() + f"""
+SELECT customer_id, slot_name AS feature, {_concept_sql('slot_name')} AS concept,
+       CAST(round(CAST(CAST(attr AS VARCHAR) AS DECIMAL(38, 18)), 4) AS DOUBLE) AS impact,
+       CASE WHEN slot_name IN ({numeric}) THEN CAST(round(CAST(CAST(x AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) END AS value,
+       CASE WHEN slot_name IN ({numeric}) THEN NULL ELSE 'yes' END AS value_text
+FROM a
+WHERE CASE WHEN slot_name NOT IN ({numeric}) THEN x = 1.0
+           WHEN slot_name IN ({flags}) THEN x <> 0
+           ELSE true END
+"""
+
+
+def _global_importance_sql() -> str:
+    return _linear_attribution_ctes() + f""",
+per_slot AS (
+  SELECT slot_index, slot_name, {_label_sql('slot_name')} AS label, avg(abs(attr)) AS mean_abs
+  FROM a GROUP BY slot_index, slot_name
+), per_label AS (
+  SELECT label, max(mean_abs) AS mean_abs, min(slot_index) AS slot_index,
+         arg_min(slot_name, slot_index) AS feature
+  FROM per_slot GROUP BY label
+), ranked AS (
+  SELECT *, row_number() OVER (ORDER BY mean_abs DESC, slot_index ASC) AS rank FROM per_label
+)
+SELECT CAST(rank AS INTEGER) AS rank, feature, label,
+       CAST(round(CAST(CAST(mean_abs AS VARCHAR) AS DECIMAL(38, 18)), 4) AS DOUBLE) AS mean_abs_shap
+FROM ranked WHERE rank <= 15 ORDER BY rank
+"""
+
+
+ACTIVE_FACTORS_SQL = _active_factors_sql()
+GLOBAL_IMPORTANCE_SQL = _global_importance_sql()
 LINEAR_ATTRIBUTIONS_SQL = _linear_attributions_sql()
 
 

@@ -96,6 +96,8 @@ def test_engineer_features_match_reference_sql(spark, folder):
 
 MORE = [
     ("recommend_action", "explain", "RECOMMEND_ACTION_SQL"),
+    ("active_factors", "explain", "ACTIVE_FACTORS_SQL"),
+    ("global_importance", "explain", "GLOBAL_IMPORTANCE_SQL"),
     ("correlation_matrix", "profiling", "CORRELATION_MATRIX_SQL"),
     ("target_correlation", "profiling", "TARGET_CORRELATION_SQL"),
     ("collinear_pairs", "profiling", "COLLINEAR_PAIRS_SQL"),
