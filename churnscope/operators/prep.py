@@ -56,6 +56,12 @@ def rank_within(df: DataFrame, by: str, key: Column, tie: Column, bits: int = HA
     )
 
 
+def bucket_bits(largest_class: int, rows_per_bucket: int = 1_000_000) -> int:
+    """Hash-prefix bits so that a bucket holds about ``rows_per_bucket`` rows (at least 2^12 buckets)."""
+    need = max(1, math.ceil(largest_class / rows_per_bucket))
+    return max(HASH_BUCKET_BITS, min(24, math.ceil(math.log2(need))))
+
+
 def _row_tie(df: DataFrame, key: str) -> Column:
     """Tie-break of equal hashes: the key, then a hash of the whole row."""
     return F.concat_ws("\u0001", F.col(key), F.xxhash64(*[F.col(c) for c in df.columns]).cast("string"))
@@ -85,7 +91,8 @@ def stratified_split(
     """Add ``split`` ('train' or 'test'): exactly ceil(share N) test rows, stratified by ``label``."""
     sizes = {r[label]: r["n"] for r in rows.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
     targets = split_targets(sizes, share)
-    ranked = rank_within(rows, label, seeded_hash(seed, key), _row_tie(rows, key))
+    bits = bucket_bits(max(sizes.values(), default=0))
+    ranked = rank_within(rows, label, seeded_hash(seed, key), _row_tie(rows, key), bits)
     limit = F.lit(None).cast("long")
     for c, t in targets.items():
         limit = F.when(F.col(label).eqNullSafe(c), F.lit(t)).otherwise(limit)
