@@ -151,3 +151,35 @@ def test_tree_shap_equals_enumeration_on_small_trees():
         assert np.allclose(phi, want, atol=1e-12)
         full = sum(_expvalue(t, x, set(players)) for t in (t1, t2)) / 2
         assert abs(treeshap.forest_base_value(forest) + phi.sum() - full) < 1e-12
+
+
+def test_forest_attributions_add_up_to_model_output(spark, tmp_path):
+    from churnscope.operators import models
+
+    rows = models.model_rows(jobs.customer_360(spark, data_dir("sf0.001")), jobs._scores(spark, data_dir("sf0.001")))
+    train = rows.where("split = 'train'")
+    params = {"n_estimators": 8, "max_depth": 4, "min_samples_leaf": 5, "max_features": "sqrt"}
+    fitted = models.fit("random_forest", train, params)
+    path = str(tmp_path / "forest")
+    fitted.model.write().overwrite().save(path)
+    forest = treeshap.forest_from_model(spark, path)
+    matrix = fitted.pre.transform(rows, vector_col=None)
+    shap = {r.customer_id: r.base_value + sum(r.attributions) for r in treeshap.tree_attributions(matrix, forest).collect()}
+    probs = {r.customer_id: r.probability for r in fitted.score(rows).select("customer_id", "probability").collect()}
+    assert shap.keys() == probs.keys()
+    for cid, p in probs.items():
+        assert abs(shap[cid] - p) < 1e-6
+
+
+def test_kernel_attributions_are_efficient(spark):
+    from churnscope.operators import kernel_shap, models
+
+    rows = models.model_rows(jobs.customer_360(spark, data_dir("sf0.001")), jobs._scores(spark, data_dir("sf0.001")))
+    train = rows.where("split = 'train'")
+    fitted = models.fit("logistic_regression", train, None)
+    matrix = fitted.pre.transform(rows.orderBy("customer_id").limit(40), vector_col=None)
+    train_matrix = fitted.pre.transform(train, vector_col=None).select("features")
+    out = kernel_shap.kernel_attributions(matrix, fitted.model, train_matrix, k=5)
+    probs = {r.customer_id: r.probability for r in fitted.score(rows.orderBy("customer_id").limit(40)).collect()}
+    for r in out.collect():
+        assert abs(r.base_value + sum(r.attributions) - probs[r.customer_id]) < 1e-9
