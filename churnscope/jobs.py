@@ -381,23 +381,23 @@ def _test_scores(spark: SparkSession, tables_dir: str, name: str, settings) -> D
 
 
 def logistic_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _test_scores(spark, tables_dir, "logistic_regression", models.REFERENCE)
+    return _test_scores(spark, tables_dir, "logistic_regression", models.FULL)
 
 
 def random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _test_scores(spark, tables_dir, "random_forest", models.REFERENCE)
+    return _test_scores(spark, tables_dir, "random_forest", models.FULL)
 
 
 def boosted_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _test_scores(spark, tables_dir, "boosted_trees", models.REFERENCE)
+    return _test_scores(spark, tables_dir, "boosted_trees", models.FULL)
 
 
 def rbf_svm(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _test_scores(spark, tables_dir, "rbf_svm", models.REFERENCE)
+    return _test_scores(spark, tables_dir, "rbf_svm", models.FULL)
 
 
 def knn_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _test_scores(spark, tables_dir, "knn", models.REFERENCE)
+    return _test_scores(spark, tables_dir, "knn", models.FULL)
 
 
 # --- comparison, tuning and the training workflow -----------------------------
@@ -583,7 +583,7 @@ def kernel_attributions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     rows = _model_rows(spark, tables_dir)
     train = rows.where(F.col("split") == "train")
-    fitted = models.fit("logistic_regression", train, None, models.REFERENCE)
+    fitted = models.fit("logistic_regression", train, None, models.FULL)
     train_matrix = fitted.pre.transform(train, vector_col=None).select("features")
     matrix = fitted.pre.transform(engineer_features(spark, tables_dir), vector_col=None)
     return kernel_shap.kernel_attributions(matrix, fitted.model, train_matrix)

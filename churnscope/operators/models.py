@@ -49,7 +49,7 @@ MAX_TREE_DEPTH = 30
 
 @dataclass(frozen=True)
 class Settings:
-    """Model sizes and search effort. ``REFERENCE`` follows the original study."""
+    """Model sizes and search effort. ``FULL`` holds the full sizes; ``QUICK`` scales ensembles down."""
 
     lr_c: float = 1.0
     lr_iterations: int = 2000
@@ -73,7 +73,7 @@ class Settings:
     parallelism: int = 4
 
 
-REFERENCE = Settings()
+FULL = Settings()
 # The shipped forest: 500 trees, depth 8, leaf of at least 10, sqrt of the slots.
 SHIPPED_FOREST_PARAMS = {"n_estimators": 500, "max_depth": 8, "min_samples_leaf": 10, "max_features": "sqrt"}
 # Smaller ensembles for interactive runs; tree and round counts are scaled by tree_scale.
@@ -160,7 +160,7 @@ def _tree_count(n: int, s: Settings) -> int:
     return max(5, int(round(n * s.tree_scale)))
 
 
-def fit(name: str, train: DataFrame, params: dict[str, Any] | None = None, s: Settings = REFERENCE,
+def fit(name: str, train: DataFrame, params: dict[str, Any] | None = None, s: Settings = FULL,
         fold_col: str | None = "fold") -> Fitted:
     """Fit a candidate on engineered training rows (preprocessing refitted on them)."""
     params = dict(params or default_params(name, s))
@@ -302,7 +302,7 @@ def _pool(s: Settings) -> ThreadPoolExecutor:
     return ThreadPoolExecutor(max_workers=max(1, s.parallelism))
 
 
-def fold_scores(name: str, rows: DataFrame, params: dict[str, Any] | None = None, s: Settings = REFERENCE,
+def fold_scores(name: str, rows: DataFrame, params: dict[str, Any] | None = None, s: Settings = FULL,
                 fold_col: str = "fold") -> DataFrame:
     """Out-of-fold probabilities of every training row: fold f scored by a fit on the others."""
     folds = sorted(r[0] for r in rows.select(fold_col).distinct().collect() if r[0] is not None)
@@ -344,7 +344,7 @@ def fold_metrics(scored: DataFrame, fold_col: str = "fold") -> dict[str, float]:
     }
 
 
-def cross_validate(rows: DataFrame, names: tuple[str, ...] = CANDIDATES, s: Settings = REFERENCE) -> DataFrame:
+def cross_validate(rows: DataFrame, names: tuple[str, ...] = CANDIDATES, s: Settings = FULL) -> DataFrame:
     """Five-fold metrics of each candidate on the training rows."""
     train = rows.where(F.col("split") == "train")
     out = []
@@ -375,7 +375,7 @@ def test_metrics(model: Fitted, test: DataFrame) -> dict[str, float]:
     }
 
 
-def random_search(name: str, train: DataFrame, s: Settings = REFERENCE, seed: int = SEED) -> list[dict[str, Any]]:
+def random_search(name: str, train: DataFrame, s: Settings = FULL, seed: int = SEED) -> list[dict[str, Any]]:
     """Trials of ``s.trials`` sampled settings, each scored by cross-validated ROC-AUC."""
     settings = sample_grid(name, s.trials, seed)
 
