@@ -15,7 +15,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from churnscope.functions.features import FLAG_FEATURES, NUMERIC_FEATURES, engineer_features
 from churnscope.functions.labels import (
@@ -31,17 +30,6 @@ from churnscope.functions.rounding import round_half_up
 
 # Largest model accepted as literal expressions.
 MAX_SLOTS = 4096
-FACTOR = T.StructType(
-    [
-        T.StructField("feature", T.StringType()),
-        T.StructField("label", T.StringType()),
-        T.StructField("impact", T.DoubleType()),
-        T.StructField("value", T.DoubleType()),
-        T.StructField("value_text", T.StringType()),
-    ]
-)
-
-
 @dataclass(frozen=True)
 class Slot:
     index: int

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from churnscope.operators import scoring
 from churnscope.operators.explain import LinearModel
-from churnscope.plans.book import PREDICTION_COLUMNS, score_valid_requests
+from churnscope.plans.book import score_valid_requests
 
 DEDUP_DELAY = "10 minutes"
 STREAM_COLUMNS = (
@@ -102,4 +102,3 @@ def score_request_stream(spark: SparkSession, source: str, model: LinearModel, r
     return read_predictions(spark, os.path.join(run_dir, "out"))
 
 
-__all__ = ["PREDICTION_COLUMNS", "score_request_stream", "start_request_stream", "read_predictions"]
