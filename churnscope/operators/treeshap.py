@@ -99,29 +99,6 @@ def tree_leaves(nodes: list[dict], positive: int = 1) -> list[Leaf]:
     return leaves
 
 
-def leaf_table(leaf: Leaf) -> np.ndarray:
-    """Shapley values of a leaf's product game for every 0/1 pattern: (2^u, u)."""
-    u = len(leaf.features)
-    if u == 0:
-        return np.zeros((1, 0))
-    masks = np.arange(1 << u)
-    o = ((masks[:, None] >> np.arange(u)[None, :]) & 1).astype(float)
-    z = np.asarray(leaf.zero)
-    weights = np.array([math.factorial(k) * math.factorial(u - 1 - k) / math.factorial(u) for k in range(u)])
-    out = np.empty((1 << u, u))
-    for i in range(u):
-        coef = np.zeros((1 << u, u))
-        coef[:, 0] = 1.0
-        for j in range(u):
-            if j == i:
-                continue
-            shifted = np.zeros_like(coef)
-            shifted[:, 1:] = coef[:, :-1]
-            coef = coef * z[j] + shifted * o[:, j : j + 1]
-        out[:, i] = leaf.value * (o[:, i] - z[i]) * (coef @ weights)
-    return out
-
-
 def leaf_base(leaf: Leaf) -> float:
     return leaf.value * float(np.prod(leaf.zero)) if leaf.zero else leaf.value
 
@@ -131,47 +108,89 @@ def forest_base_value(forest: list[list[Leaf]]) -> float:
     return float(np.mean([sum(leaf_base(lf) for lf in leaves) for leaves in forest]))
 
 
-def explain_matrix(x: np.ndarray, forest: list[list[Leaf]], tables: list[list[np.ndarray]]) -> np.ndarray:
-    """Shapley values (rows x slots) of the forest mean for a batch of rows."""
-    phi = np.zeros_like(x, dtype=float)
-    for leaves, tabs in zip(forest, tables):
-        for leaf, tab in zip(leaves, tabs):
-            u = len(leaf.features)
-            if u == 0:
-                continue
-            follow = np.ones((x.shape[0], u), dtype=bool)
-            for pos, f, thr, left in leaf.edges:
-                go_left = x[:, f] <= thr
-                follow[:, pos] &= go_left if left else ~go_left
-            mask = follow.astype(np.int64) @ (1 << np.arange(u))
-            phi[:, list(leaf.features)] += tab[mask]
-    return phi / max(len(forest), 1)
-
-
 def forest_from_model(spark: SparkSession, model_path: str) -> list[list[Leaf]]:
     return [tree_leaves(nodes) for nodes in read_forest_nodes(spark, model_path)]
 
 
-_TABLES: dict[int, list[list[np.ndarray]]] = {}
+def _batch_explainer():
+    """Self-contained worker functions over plain tuples, shipped to executors by value."""
+    import math as m
+
+    import numpy as onp
+
+    def table(value, zero):
+        u = len(zero)
+        if u == 0:
+            return onp.zeros((1, 0))
+        masks = onp.arange(1 << u)
+        o = ((masks[:, None] >> onp.arange(u)[None, :]) & 1).astype(float)
+        z = onp.asarray(zero)
+        w = onp.array([m.factorial(k) * m.factorial(u - 1 - k) / m.factorial(u) for k in range(u)])
+        out = onp.empty((1 << u, u))
+        for i in range(u):
+            coef = onp.zeros((1 << u, u))
+            coef[:, 0] = 1.0
+            for j in range(u):
+                if j == i:
+                    continue
+                shifted = onp.zeros_like(coef)
+                shifted[:, 1:] = coef[:, :-1]
+                coef = coef * z[j] + shifted * o[:, j : j + 1]
+            out[:, i] = value * (o[:, i] - z[i]) * (coef @ w)
+        return out
+
+    def explain(x, forest, tables):
+        phi = onp.zeros_like(x, dtype=float)
+        for leaves, tabs in zip(forest, tables):
+            for (value, feats, zero, edges), tab in zip(leaves, tabs):
+                u = len(feats)
+                if u == 0:
+                    continue
+                follow = onp.ones((x.shape[0], u), dtype=bool)
+                for pos, f, thr, left in edges:
+                    go_left = x[:, f] <= thr
+                    follow[:, pos] &= go_left if left else ~go_left
+                mask = follow.astype(onp.int64) @ (1 << onp.arange(u))
+                phi[:, list(feats)] += tab[mask]
+        return phi / max(len(forest), 1)
+
+    return table, explain
+
+
+_TABLE, _EXPLAIN = _batch_explainer()
+
+
+def _plain(forest: list[list[Leaf]]) -> list[list[tuple]]:
+    return [[(lf.value, lf.features, lf.zero, lf.edges) for lf in leaves] for leaves in forest]
+
+
+def leaf_table(leaf: Leaf) -> np.ndarray:
+    """Shapley values of a leaf's product game for every 0/1 pattern: (2^u, u)."""
+    return _TABLE(leaf.value, leaf.zero)
+
+
+def explain_matrix(x: np.ndarray, forest: list[list[Leaf]], tables: list[list[np.ndarray]]) -> np.ndarray:
+    """Shapley values (rows x slots) of the forest mean for a batch of rows."""
+    return _EXPLAIN(x, _plain(forest), tables)
 
 
 def tree_attributions(matrix: DataFrame, forest: list[list[Leaf]], key: str = "customer_id") -> DataFrame:
     """(key, base_value, attributions) for every row of a model matrix (``features`` array)."""
     spark = matrix.sparkSession
-    shipped = spark.sparkContext.broadcast(forest)
+    shipped = spark.sparkContext.broadcast(_plain(forest))
     base = forest_base_value(forest)
-    token = id(forest)
+    table, explain = _batch_explainer()
+    cache: dict[str, list] = {}
 
     def run(batches):
-        forest_local = shipped.value
-        if token not in _TABLES:
-            _TABLES[token] = [[leaf_table(lf) for lf in leaves] for leaves in forest_local]
-        tables = _TABLES[token]
+        trees = shipped.value
+        if "tables" not in cache:
+            cache["tables"] = [[table(v, z) for v, _, z, _ in leaves] for leaves in trees]
         for pdf in batches:
             if pdf.empty:
                 continue
             x = np.stack(pdf["features"].to_numpy())
-            phi = explain_matrix(x, forest_local, tables)
+            phi = explain(x, trees, cache["tables"])
             yield pd.DataFrame({key: pdf[key], "base_value": base, "attributions": list(phi)})
 
     schema = T.StructType(
