@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnscope.llm import contamination, fingerprints, language, licenses, mixing, personal_data
+from churnscope.llm import contamination, embeddings, fingerprints, language, licenses, mixing, personal_data, quality, substrings
 from churnscope.sources.tables import read_table
 
 
@@ -80,3 +80,38 @@ def personal_data_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(listed(base), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def quality_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected grade of every document: 0 toxic, 1 poor, 2 good, learnt from the rated ones."""
+    documents, labels = (read_table(spark, tables_dir, t) for t in ("documents", "labels"))
+    grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
+    model = quality.learn_grades(documents, labels.select("doc_id", grade.alias("grade")))
+    if model is None:
+        raise ValueError("labels must hold at least two different grades")
+    return quality.grade_texts(documents, model)
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and groups of nearly parallel embeddings; one vector of each group is kept."""
+    links = embeddings.link_embeddings(read_table(spark, tables_dir, "embeddings"))
+    return links.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes that occur again."""
+    documents = read_table(spark, tables_dir, "documents")
+    text = F.coalesce("text", F.lit(""))
+    whole = documents.select(
+        "doc_id", F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text, 256).alias("sha256")
+    )
+    cleaned = substrings.remove_repeats(documents).select(
+        "doc_id", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
+    return whole.join(cleaned, "doc_id", "left").select(
+        "doc_id",
+        "n_bytes",
+        F.coalesce("n_removed", F.lit(0)).cast("long").alias("n_removed"),
+        F.coalesce("n_spans", F.lit(0)).cast("long").alias("n_spans"),
+        F.coalesce("kept_sha256", "sha256").alias("kept_sha256"),
+    )
