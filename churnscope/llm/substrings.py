@@ -1,12 +1,12 @@
 """Removal of long passages that occur more than once, byte by byte.
 
-Every window of 200 bytes holds an anchor: the 64-byte piece with the smallest
-hash. Equal windows have the same anchor at the same place, so only passages
-around an anchor that occurs again can be repeated. Where the surroundings of
-all places of an anchor agree, nothing more needs to be compared. The others
-are dealt to shards by anchor. Each shard sorts its suffixes by Larsson and
-Sadakane's refinement and takes common prefixes by Kasai's rule; windows in one
-run of long common prefixes are equal.
+Every window of 200 bytes is named by the smallest hash of its 64-byte pieces.
+Neighbouring windows mostly share a name, and a stretch of them is one row.
+Equal windows have equal names, so only stretches whose name occurs again can
+hold a repetition. Where all stretches of a name are the same, nothing more
+needs to be compared. The others are dealt to shards by name. Each shard sorts
+its suffixes by Larsson and Sadakane's refinement and takes common prefixes by
+Kasai's rule; windows in one run of long common prefixes are equal.
 """
 
 from __future__ import annotations
@@ -22,8 +22,8 @@ from churnscope.llm.storage import stored
 
 WINDOW = 200
 PIECE = 64
-# Surroundings of anchors that one shard sorts, and places of one anchor beyond
-# which its windows are spread over all tasks by their hashes.
+# Stretches that one shard sorts, and stretches of one name beyond which their
+# windows are spread over all tasks by their hashes.
 SHARD = 4_000
 CROWD = 2_000
 
@@ -46,93 +46,109 @@ def piece_hashes(raw: bytes) -> np.ndarray:
     return hashes
 
 
-def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
-    """``pick`` (minimum or maximum) over every ``width`` neighbours."""
+def _smallest(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of every ``width`` neighbours."""
     have = 1
     while have * 2 <= width:
-        values = pick(values[:-have], values[have:])
+        values = np.minimum(values[:-have], values[have:])
         have *= 2
-    return pick(values[: len(values) - width + have], values[width - have :]) if have < width else values
+    return np.minimum(values[: len(values) - width + have], values[width - have :]) if have < width else values
 
 
-def anchors(raw: bytes, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Places of the anchors of a text, their hashes, and hashes of their surroundings."""
-    if len(raw) < window:
-        return (np.zeros(0, np.int64),) + (np.zeros(0, np.int64),) * 2
-    hashes, width = piece_hashes(raw), window - PIECE + 1
-    least = _sliding(hashes, width, np.minimum)
-    edge = np.zeros(width - 1, np.uint64)
-    chosen = _sliding(np.concatenate((edge, least, edge)), width, np.maximum)
-    at = np.flatnonzero(hashes == chosen)
-    start, end = surroundings(at, len(raw), window)
-    around = _join_hashes((at - start).astype(np.uint64), (end - at).astype(np.uint64))
-    for step in range(0, 2 * window - PIECE, PIECE):
-        around = _join_hashes(around, hashes[np.minimum(start + step, end - PIECE)])
-    return at, hashes[at].view(np.int64), around.view(np.int64)
-
+def powers(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first powers of an odd number and of its inverse, modulo 2^64."""
+    inverse = np.uint64(pow(int(_MIX), -1, 1 << 64))
+    return tuple(np.cumprod(np.append(np.uint64(1), np.full(count, base))) for base in (_MIX, inverse))
 
-def surroundings(at: np.ndarray, size: int, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end of all windows that hold the piece at ``at``."""
-    return np.maximum(at - (window - PIECE), 0), np.minimum(at + window, size)
 
+def stretches(raw: bytes, up: np.ndarray, down: np.ndarray, window: int = WINDOW) -> tuple[np.ndarray, ...]:
+    """Runs of windows of one name: first byte, end, name, a hash of all their bytes, and whether pieces recur.
 
-def suffix_array(symbols: np.ndarray, depth: int) -> np.ndarray:
-    """Places sorted by the ``depth`` symbols or more from there on, by doubling refinement.
-
-    As Larsson and Sadakane do, each round sorts only places whose rank is
-    still shared, by the rank of the place as many symbols ahead as are sorted.
+    ``up`` and ``down`` are the powers of a number and its inverse, at least as
+    many as the text has bytes.
     """
-    size = len(symbols)
-    order = np.argsort(symbols, kind="stable")
-    sorted_ = symbols[order]
-    first = np.concatenate(([True], sorted_[1:] != sorted_[:-1]))
+    if len(raw) < window:
+        return (*(np.zeros(0, np.int64),) * 4, np.zeros(0, bool))
+    hashes = piece_hashes(raw)
+    names = _smallest(hashes, window - PIECE + 1)
+    start = np.flatnonzero(np.concatenate(([True], names[1:] != names[:-1])))
+    end = np.append(start[1:], len(names)) + window - 1
+    sums = np.append(np.uint64(0), np.cumsum(hashes * up[: len(hashes)]))
+    # Scaled back to the first power, equal stretches have equal sums wherever they stand.
+    content = (sums[end - PIECE + 1] - sums[start]) * down[start]
+    content = _join_hashes(content, (end - start).astype(np.uint64))
+    # Windows of one run can only be equal if the run holds a piece twice.
+    folded = np.zeros(len(start), bool)
+    ranked = np.sort(hashes)
+    if len(again := ranked[1:][ranked[1:] == ranked[:-1]]):
+        seen = np.append(0, np.cumsum(np.isin(hashes, again)))
+        folded = seen[end - PIECE + 1] - seen[start] > 1
+    return start, end, names[start].view(np.int64), content.view(np.int64), folded
+
+
+def suffix_array(words: np.ndarray, left: np.ndarray, depth: int) -> np.ndarray:
+    """Places sorted by the ``depth`` bytes from there on.
+
+    ``words`` holds the eight bytes from every place as a number, ``left`` the
+    bytes up to the end of its text; places with fewer than ``depth`` stand
+    anywhere. As Larsson and Sadakane do, each round sorts only places that
+    still share a rank, by the rank of the place as far ahead as is sorted.
+    """
+    size = len(words)
+    order = np.argsort(words)
+    ranked = words[order]
+    first = np.concatenate(([True], ranked[1:] != ranked[:-1]))
     ranks = np.empty(size, np.int64)
     ranks[order] = np.maximum.accumulate(np.where(first, np.arange(size), 0))
-    done = 1
+    done = 8
     while done < depth:
-        shared = ~(first & np.concatenate((first[1:], [True])))
-        slots = np.flatnonzero(shared)
+        step = min(done, depth - done)
+        slots = np.flatnonzero(~(first & np.append(first[1:], True)))
         if not len(slots):
             break
         places = order[slots]
-        ahead = places + done
-        following = np.where(ahead < size, ranks[np.minimum(ahead, size - 1)], -1)
-        group = ranks[places]
-        by = np.lexsort((following, group))
-        places, group, following = places[by], group[by], following[by]
+        long_enough = left[places] >= done + step
+        ahead = ranks[np.minimum(places + step, size - 1)]
+        # Shorter places are never looked up again; each gets a rank of its own.
+        keys = ranks[places] * (2 * size) + np.where(long_enough, size + ahead, np.arange(len(places)))
+        by = np.argsort(keys)
+        keys, places = keys[by], places[by]
         order[slots] = places
-        new = np.concatenate(([True], (group[1:] != group[:-1]) | (following[1:] != following[:-1])))
+        new = np.concatenate(([True], keys[1:] != keys[:-1]))
         first[slots] = new
         ranks[places] = np.maximum.accumulate(np.where(new, slots, 0))
-        done *= 2
+        done += step
     return order
 
 
-def common_prefixes(symbols: np.ndarray, order: np.ndarray, most: int) -> np.ndarray:
-    """Length of the prefix, up to ``most``, that each sorted suffix shares with the one before it.
+def common_prefixes(words: np.ndarray, left: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """Bytes that each sorted suffix shares with the one before it, within their texts.
 
-    Kasai's rule: a place shares at least one symbol less with its predecessor
-    than the place before it did. Only places where the symbols before the two
-    differ have to be compared; the others follow from those.
+    Kasai's rule: where a place and its predecessor both move on by one byte,
+    they share one byte less. Only the other places are compared.
     """
-    size = len(symbols)
+    size = len(words)
     before = np.full(size, -1)
     before[order[1:]] = order[:-1]
     places = np.arange(size)
-    follows = (places > 0) & (before > 0)
-    follows[follows] = symbols[places[follows] - 1] == symbols[before[follows] - 1]
-    # A chain only holds where the predecessor moves along with the place.
-    follows[1:] &= before[1:] == before[:-1] + 1
+    moves_on = np.zeros(size, bool)
+    moves_on[1:] = (before[1:] == before[:-1] + 1) & (before[:-1] >= 0) & (left[1:] < left[:-1])
+    moves_on[1:] &= left[before[1:]] < left[before[:-1]]
+    moves_on[1:] &= words[:-1] >> np.uint64(56) == words[before[:-1]] >> np.uint64(56)
     shared = np.zeros(size, np.int64)
-    active = np.flatnonzero(~follows & (before >= 0))
+    active = np.flatnonzero(~moves_on & (before >= 0))
+    most = np.minimum(left, left[before])
     while len(active):
         a, b = active + shared[active], before[active] + shared[active]
-        inside = (a < size) & (b < size)
-        active, a, b = active[inside], a[inside], b[inside]
-        active = active[symbols[a] == symbols[b]]
-        shared[active] += 1
-    heads = np.maximum.accumulate(np.where(follows, 0, places))
-    return np.minimum(np.maximum(shared[heads] - (places - heads), 0), most)[order]
+        differ = words[a] ^ words[b]
+        for shift in (32, 16, 8, 4, 2, 1):
+            differ |= differ >> np.uint64(shift)
+        same = (64 - np.bitwise_count(differ).astype(np.int64)) // 8
+        shared[active] += same
+        active = active[(same == 8) & (shared[active] < most[active])]
+    shared = np.minimum(shared, most)
+    heads = np.maximum.accumulate(np.where(moves_on, 0, places))
+    return np.maximum(shared[heads] - (places - heads), 0)[order]
 
 
 def repeated_windows(texts: list[bytes], places: np.ndarray, window: int = WINDOW) -> list[np.ndarray]:
@@ -142,18 +158,19 @@ def repeated_windows(texts: list[bytes], places: np.ndarray, window: int = WINDO
     source, and a window is not its own repetition.
     """
     lengths = np.array([len(t) for t in texts])
-    starts = np.cumsum(lengths + 1) - lengths - 1
-    symbols = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8).astype(np.int64)
-    symbols[starts + lengths] = 256 + np.arange(len(texts))  # no match runs over the end of a text
-    order = suffix_array(symbols, window)
-    breaks = common_prefixes(symbols, order, window) < window
-    owner = np.repeat(np.arange(len(texts)), lengths + 1)
-    source = (places[owner] + np.arange(len(symbols)) - starts[owner])[order]
+    ends = np.cumsum(lengths)
+    starts, size = ends - lengths, int(ends[-1])
+    words = np.ndarray(size, ">u8", b"".join(texts) + bytes(8), strides=(1,)).astype(np.uint64)
+    owner = np.repeat(np.arange(len(texts)), lengths)
+    left = ends[owner] - np.arange(size)
+    order = suffix_array(words, left, window)
+    breaks = common_prefixes(words, left, order) < window
+    source = (places[owner] + np.arange(size) - starts[owner])[order]
     runs = np.flatnonzero(breaks)
     several = np.minimum.reduceat(source, runs) < np.maximum.reduceat(source, runs)
-    found = np.zeros(len(symbols), bool)
-    found[order] = np.repeat(several, np.diff(np.append(runs, len(order))))
-    return [np.flatnonzero(found[s : s + n]) for s, n in zip(starts, lengths)]
+    found = np.zeros(size, bool)
+    found[order] = np.repeat(several, np.diff(np.append(runs, size)))
+    return [np.flatnonzero(found[a:b]) for a, b in zip(starts, ends)]
 
 
 def _runs(starts: np.ndarray, window: int) -> Iterator[tuple[int, int]]:
@@ -172,78 +189,78 @@ def find_repeats(documents: DataFrame, window: int = WINDOW) -> tuple[DataFrame,
     """
     texts = documents.where("doc_id is not null and text is not null").select("doc_id", "text")
 
-    def find_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def find_stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        up, down = powers(1 << 16)
         for batch in batches:
             for first in range(0, len(batch), 500):
-                part, found = batch.iloc[first : first + 500], []
-                for doc_id, text in zip(part["doc_id"], part["text"]):
-                    raw = text.encode("utf-8", "surrogatepass")
-                    at, key, around = anchors(raw, window)
-                    found.append(pd.DataFrame({"doc_id": doc_id, "at": at, "size": len(raw), "key": key, "around": around}))
-                yield pd.concat(found, ignore_index=True)
-
-    placed = stored(texts.mapInPandas(find_anchors, "doc_id long, at int, size int, key long, around long"), "anchors")
-    keys = (
-        placed.groupBy("key")
-        .agg(F.count("*").alias("places"), (F.min("around") == F.max("around")).alias("alike"))
-        .where("places > 1")
+                part = batch.iloc[first : first + 500]
+                raws = [t.encode("utf-8", "surrogatepass") for t in part["text"]]
+                if (longest := max(map(len, raws))) > len(up):
+                    up, down = powers(longest)
+                columns = [stretches(raw, up, down, window) for raw in raws]
+                start, end, name, content, folded = (np.concatenate(c) for c in zip(*columns))
+                ids = np.repeat(part["doc_id"].to_numpy(), [len(c[0]) for c in columns])
+                yield pd.DataFrame(
+                    {"doc_id": ids, "start": start, "end": end, "name": name, "content": content, "folded": folded}
+                )
+
+    rows = "doc_id long, start int, end int, name long, content long, folded boolean"
+    placed = stored(texts.mapInPandas(find_stretches, rows), "stretches")
+    names = (
+        placed.groupBy("name")
+        .agg(
+            F.count("*").alias("places"),
+            ((F.min("content") == F.max("content")) & (F.count("*") > 1)).alias("alike"),
+            F.max("folded").alias("any_folded"),
+        )
+        .where("places > 1 or any_folded")
     )
-    repeated = stored(placed.join(keys, "key"), "repeated-anchors")
+    repeated = stored(placed.join(names, "name"), "repeated-names")
     texts = stored(texts.join(repeated.select("doc_id").distinct(), "doc_id", "left_semi"), "repeating-documents")
 
-    # Surroundings that occur twice are repeated as a whole.
+    # Stretches that occur twice are repeated as a whole.
     variants = stored(
         repeated.where("not alike")
-        .groupBy("key", "around")
-        .agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "at", "size")).alias("one")),
-        "surroundings",
-    )
-    whole = repeated.where("alike").select("doc_id", "at", "size").unionByName(
-        repeated.where("not alike")
-        .join(variants.where("copies > 1").select("key", "around"), ["key", "around"], "left_semi")
-        .select("doc_id", "at", "size")
+        .groupBy("name", "content")
+        .agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "end")).alias("one")),
+        "variants",
     )
-    reach = window - PIECE
-    sure = whole.select(
-        "doc_id",
-        F.greatest(F.col("at") - reach, F.lit(0)).alias("start"),
-        F.least(F.col("at") + window, F.col("size")).alias("end"),
+    copied = variants.where("copies > 1").select("name", "content")
+    sure = (
+        repeated.where("alike")
+        .unionByName(repeated.where("not alike").join(copied, ["name", "content"], "left_semi"))
+        .select("doc_id", "start", "end")
     )
 
-    # One place of each of the other surroundings is cut out and compared.
-    crowds = variants.groupBy("key").agg((F.count("*") > CROWD).alias("crowded"))
+    # One place of each of the other stretches is cut out and compared.
+    crowds = variants.groupBy("name").agg((F.count("*") > CROWD).alias("crowded"))
     shards = max(1, variants.count() // SHARD)
     wanted = (
-        variants.join(crowds, "key")
-        .select("one.doc_id", F.struct("one.at", "key", "copies", "crowded").alias("cut"))
+        variants.join(crowds, "name")
+        .select("one.doc_id", "one.start", "one.end", "name", "crowded")
         .groupBy("doc_id")
-        .agg(F.collect_list("cut").alias("cuts"))
+        .agg(*[F.collect_list(c).alias(c) for c in ("start", "end", "name", "crowded")])
     )
 
     def cut_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for doc_id, text, cuts in zip(batch["doc_id"], batch["text"], batch["cuts"]):
+        for batch in (b for b in batches if len(b)):
+            cuts = []
+            for text, starts, ends in zip(batch["text"], batch["start"], batch["end"]):
                 raw = text.encode("utf-8", "surrogatepass")
-                starts, ends = surroundings(np.array([c["at"] for c in cuts]), len(raw), window)
-                yield pd.DataFrame(
-                    {
-                        "doc_id": doc_id,
-                        "start": starts,
-                        "bytes": [raw[a:b] for a, b in zip(starts, ends)],
-                        "key": [c["key"] for c in cuts],
-                        "crowded": [c["crowded"] for c in cuts],
-                    }
-                )
+                cuts += [raw[a:b] for a, b in zip(starts, ends)]
+            ids = np.repeat(batch["doc_id"].to_numpy(), batch["start"].map(len))
+            flat = {c: np.concatenate(list(batch[c])) for c in ("start", "name", "crowded")}
+            yield pd.DataFrame({"doc_id": ids, "bytes": cuts, **flat})
 
     cuts = stored(
         texts.join(wanted, "doc_id").mapInPandas(
-            cut_out, "doc_id long, start int, bytes binary, key long, crowded boolean"
+            cut_out, "doc_id long, bytes binary, start int, name long, crowded boolean"
         ),
         "cuts",
     )
 
     def compare(shard: pd.DataFrame) -> pd.DataFrame:
-        documents_, number = np.unique(shard["doc_id"], return_inverse=True)
+        _, number = np.unique(shard["doc_id"], return_inverse=True)
         places = number.astype(np.int64) * (1 << 32) + shard["start"].to_numpy()
         found = repeated_windows(list(shard["bytes"]), places, window)
         rows = [
@@ -253,10 +270,10 @@ def find_repeats(documents: DataFrame, window: int = WINDOW) -> tuple[DataFrame,
         ]
         return pd.DataFrame(rows, columns=["doc_id", "start", "end"])
 
-    shard = F.pmod(F.xxhash64("key"), F.lit(shards)).alias("shard")
+    shard = F.pmod(F.xxhash64("name"), F.lit(shards)).alias("shard")
     ranges = "doc_id long, start int, end int"
     compared = cuts.where("not crowded").groupBy(shard).applyInPandas(compare, ranges)
-    # Crowded anchors: every window by itself, so that no task holds them all.
+    # Crowded names: every window by itself, so that no task holds them all.
     each = cuts.where("crowded").select(
         "doc_id", "start", "bytes", F.explode(F.sequence(F.lit(0), F.length("bytes") - window)).alias("offset")
     )
@@ -283,18 +300,21 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     an id are left out; other columns are ignored.
     """
     ranges, texts = find_repeats(documents, window)
-    merged = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    # Each edge of a range: how many bytes on it stands, and whether it opens or closes.
+    edges = ranges.select("doc_id", F.explode(F.array("start", -F.col("end") - 1)).alias("edge"))
+    merged = edges.groupBy("doc_id").agg(F.collect_list("edge").alias("edges"))
 
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc_id, text, found in zip(batch["doc_id"], batch["text"], batch["ranges"]):
+            kept, removed, spans = [], [], []
+            for text, edges in zip(batch["text"], batch["edges"]):
                 raw = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
-                edges = np.zeros(len(raw) + 1, np.int64)
-                np.add.at(edges, [r["start"] for r in found], 1)
-                np.add.at(edges, [r["end"] for r in found], -1)
-                gone = np.cumsum(edges)[:-1] > 0
-                spans = int(gone[0]) + int(np.count_nonzero(gone[1:] & ~gone[:-1]))
-                kept = raw[~gone].tobytes()
-                yield pd.DataFrame({"doc_id": [doc_id], "kept": [kept], "n_removed": [int(gone.sum())], "n_spans": [spans]})
+                opened = np.bincount(edges[edges >= 0], minlength=len(raw) + 1)
+                closed = np.bincount(-edges[edges < 0] - 1, minlength=len(raw) + 1)
+                gone = np.cumsum(opened - closed)[:-1] > 0
+                kept.append(raw[~gone].tobytes())
+                removed.append(int(gone.sum()))
+                spans.append(int(gone[0]) + int(np.count_nonzero(gone[1:] & ~gone[:-1])))
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "kept": kept, "n_removed": removed, "n_spans": spans})
 
     return texts.join(merged, "doc_id").mapInPandas(remove, "doc_id long, kept binary, n_removed long, n_spans long")
