@@ -110,8 +110,8 @@ def learn_grades(documents: DataFrame, ratings: DataFrame, most_rows: int = 20_0
             yield pd.DataFrame({"features": [hashed_features(t) for t in b["text"]], "grade": b["grade"]})
 
     def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True)
-        levels, grades = np.unique(rows["grade"].to_numpy(), return_inverse=True) if len(rows) else ([], None)
+        rows = pd.concat([pd.DataFrame({"features": [], "grade": []}), *batches], ignore_index=True)
+        levels, grades = np.unique(rows["grade"].to_numpy(), return_inverse=True)
         if len(levels) > 1:
             model = fit(list(rows["features"]), grades)
             yield pd.DataFrame({"weights": [model.weights], "thresholds": [model.thresholds]})
