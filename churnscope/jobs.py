@@ -411,7 +411,7 @@ def _quick_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _board(spark: SparkSession, tables_dir: str):
     rows = _quick_rows(spark, tables_dir)
-    return rows, training.leaderboard(rows, models.QUICK, f"scores:{tables_dir}")
+    return rows, training.leaderboard(rows, models.FULL, f"scores:{tables_dir}")
 
 
 def cross_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -426,13 +426,13 @@ def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def random_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows, board = _board(spark, tables_dir)
-    trials = training.search(rows, training.tuned_pair(board), models.QUICK, f"scores:{tables_dir}")
+    trials = training.search(rows, training.tuned_pair(board), models.FULL, f"scores:{tables_dir}")
     return training.trials_frame(spark, trials)
 
 
 def select_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows, board = _board(spark, tables_dir)
-    trials = training.search(rows, training.tuned_pair(board), models.QUICK, f"scores:{tables_dir}")
+    trials = training.search(rows, training.tuned_pair(board), models.FULL, f"scores:{tables_dir}")
     w = training.choose(board, trials)
     return spark.createDataFrame(
         [(w["model_name"], w["tuned_cv_roc_auc"], w["params"])],
@@ -442,9 +442,9 @@ def select_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def out_of_fold_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows, board = _board(spark, tables_dir)
-    trials = training.search(rows, training.tuned_pair(board), models.QUICK, f"scores:{tables_dir}")
+    trials = training.search(rows, training.tuned_pair(board), models.FULL, f"scores:{tables_dir}")
     w = training.choose(board, trials)
-    return training.out_of_fold(rows, w["model_name"], w["_params"], models.QUICK).select(
+    return training.out_of_fold(rows, w["model_name"], w["_params"], models.FULL).select(
         "customer_id", "churn_flag", "fold", "probability"
     )
 
@@ -452,7 +452,7 @@ def out_of_fold_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def compare_imbalance(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = _quick_rows(spark, tables_dir)
     return spark.createDataFrame(
-        training.compare_imbalance(rows, models.QUICK),
+        training.compare_imbalance(rows, models.FULL),
         "strategy string, cv_roc_auc double, cv_recall double, cv_f1 double",
     )
 
@@ -469,7 +469,7 @@ def train_churn_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     rows = training.workflow_rows(_wide(spark, tables_dir))
     out = new_run_dir(spark, "train-churn-model")
-    return training.train_churn_model(rows, models.QUICK, f"workflow:{tables_dir}", out)
+    return training.train_churn_model(rows, models.FULL, f"workflow:{tables_dir}", out)
 
 
 # --- jobs that write their results --------------------------------------------
@@ -567,7 +567,7 @@ def tree_attributions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     rows = _model_rows(spark, tables_dir)
     params = dict(models.SHIPPED_FOREST_PARAMS)
-    fitted = models.fit("random_forest", rows.where(F.col("split") == "train"), params, models.QUICK)
+    fitted = models.fit("random_forest", rows.where(F.col("split") == "train"), params, models.FULL)
     path = new_run_dir(spark, "forest") + "/estimator"
     fitted.model.write().overwrite().save(path)
     forest = treeshap.forest_from_model(spark, path)

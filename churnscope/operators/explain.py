@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnscope.functions.features import FLAG_FEATURES, NUMERIC_FEATURES, engineer_features
+from churnscope.functions.features import CATEGORICAL_FEATURES, FLAG_FEATURES, NUMERIC_FEATURES, engineer_features
 from churnscope.functions.labels import (
     action_text,
     indicator_parts,
@@ -345,7 +345,7 @@ def feature_labels(linear_model: DataFrame) -> DataFrame:
 
 def _linear_attribution_ctes() -> str:
     """CTEs ending in ``a(rid, customer_id, slot_index, slot_name, x, attr)`` and ``f`` (features)."""
-    from churnscope.functions.features import CATEGORICAL_FEATURES, engineer_features_sql
+    from churnscope.functions.features import engineer_features_sql
 
     wide = """
       SELECT c.customer_id, c.gender, c.senior_citizen, c.partner, c.dependents, c.tenure,
@@ -384,26 +384,26 @@ FROM a GROUP BY rid, customer_id
 """
 
 
-def _label_sql(name: str) -> str:
-    from churnscope.functions.labels import LABEL_SUFFIXES, SLOT_LABELS
-
-    fixed = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in SLOT_LABELS.items())
-    rules = " ".join(
-        f"WHEN ends_with({name}, '{suffix}') THEN '{template.split('{}')[0]}' || "
-        f"replace(left({name}, length({name}) - {len(suffix)}), '_', ' ') || '{template.split('{}')[1]}'"
-        for suffix, template in LABEL_SUFFIXES
-    )
-    return f"CASE {name} {fixed} ELSE CASE {rules} ELSE replace({name}, '_', ' ') END END"
+def _slot_case_sql(name: str, of_slot) -> str:
+    """CASE over every slot of the frozen model that has a value under ``of_slot``."""
+    levels = {
+        "contract": ("Month-to-month", "One year", "Two year"),
+        "internet_service": ("DSL", "Fiber optic", "No"),
+        "payment_method": ("Bank transfer (automatic)", "Credit card (automatic)", "Electronic check", "Mailed check"),
+        "tenure_group": ("0-12", "13-24", "25-48", "49+"),
+        "gender": ("Male", "Female"),
+    }
+    either = ("Yes", "No", "No internet service", "No phone service")
+    slots = [*NUMERIC_FEATURES, *(f"{c}_{v}" for c in CATEGORICAL_FEATURES for v in levels.get(c, either))]
+    return f"CASE {name} " + " ".join(f"WHEN '{s}' THEN '{of_slot(s)}'" for s in slots) + f" ELSE {name} END"
 
 
-def _concept_sql(name: str) -> str:
-    from churnscope.functions.labels import CONCEPTS
+def _label_sql(name: str) -> str:
+    return _slot_case_sql(name, slot_label)
 
-    def lookup(expr: str) -> str:
-        return "CASE " + expr + " " + " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in CONCEPTS.items()) + " END"
 
-    base = f"regexp_extract({name}, '^(.*)_[^_]*$', 1)"
-    return f"coalesce({lookup(name)}, {lookup(base)}, {name})"
+def _concept_sql(name: str) -> str:
+    return _slot_case_sql(name, slot_concept)
 
 
 def _active_factors_sql() -> str:

@@ -49,7 +49,7 @@ MAX_TREE_DEPTH = 30
 
 @dataclass(frozen=True)
 class Settings:
-    """Model sizes and search effort. ``FULL`` holds the full sizes; ``QUICK`` scales ensembles down."""
+    """Model sizes and search effort."""
 
     lr_c: float = 1.0
     lr_iterations: int = 2000
@@ -69,15 +69,12 @@ class Settings:
     calibration_folds: int = 5
     folds: int = 5
     trials: int = 15
-    tree_scale: float = 1.0
     parallelism: int = 4
 
 
 FULL = Settings()
 # The shipped forest: 500 trees, depth 8, leaf of at least 10, sqrt of the slots.
 SHIPPED_FOREST_PARAMS = {"n_estimators": 500, "max_depth": 8, "min_samples_leaf": 10, "max_features": "sqrt"}
-# Smaller ensembles for interactive runs; tree and round counts are scaled by tree_scale.
-QUICK = Settings(svm_components=150, calibration_folds=2, tree_scale=0.1)
 
 # Search grids of the tuning step.
 GRIDS: dict[str, dict[str, list[Any]]] = {
@@ -156,10 +153,6 @@ def _prob(col: str = "probability") -> Any:
     return vector_to_array(F.col(col))[1]
 
 
-def _tree_count(n: int, s: Settings) -> int:
-    return max(5, int(round(n * s.tree_scale)))
-
-
 def fit(name: str, train: DataFrame, params: dict[str, Any] | None = None, s: Settings = FULL,
         fold_col: str | None = "fold") -> Fitted:
     """Fit a candidate on engineered training rows (preprocessing refitted on them)."""
@@ -178,7 +171,7 @@ def fit(name: str, train: DataFrame, params: dict[str, Any] | None = None, s: Se
         feats = params["max_features"]
         rf = RandomForestClassifier(
             featuresCol="vec", labelCol=LABEL, weightCol="w",
-            numTrees=_tree_count(params["n_estimators"], s),
+            numTrees=params["n_estimators"],
             maxDepth=MAX_TREE_DEPTH if depth is None else depth,
             minInstancesPerNode=params["min_samples_leaf"],
             featureSubsetStrategy=str(feats), seed=SEED, maxBins=32,
@@ -188,7 +181,7 @@ def fit(name: str, train: DataFrame, params: dict[str, Any] | None = None, s: Se
     if name == "boosted_trees":
         gbt = GBTClassifier(
             featuresCol="vec", labelCol=LABEL, weightCol="w",
-            maxIter=_tree_count(params["n_estimators"], s), stepSize=params["learning_rate"],
+            maxIter=params["n_estimators"], stepSize=params["learning_rate"],
             maxDepth=params["max_depth"], subsamplingRate=params["subsample"],
             featureSubsetStrategy=str(params["colsample"]), seed=SEED,
         )

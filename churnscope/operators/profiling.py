@@ -250,6 +250,11 @@ def correlation_matrix(features: DataFrame, variables: tuple[str, ...] = CORRELA
         values = [[float("nan")] * k for _ in range(k)]
     else:
         values = Correlation.corr(vec, "v").head()[0].toArray().tolist()
+    # A constant variable has no correlation, not even with itself.
+    varies = features.agg(*[(F.min(v) < F.max(v)).alias(v) for v in variables]).first()
+    for i, v in enumerate(variables):
+        if not varies[v]:
+            values[i][i] = math.nan
     rows = [
         (a, b, None if math.isnan(values[i][j]) else float(values[i][j]))
         for i, a in enumerate(variables)

@@ -24,7 +24,8 @@ from churnscope.operators import scoring
 from churnscope.operators.explain import LinearModel
 from churnscope.plans.book import score_valid_requests
 
-DEDUP_DELAY = "10 minutes"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STREAM_COLUMNS = (
     "request_id",
     "customer_id",
@@ -43,7 +44,7 @@ STREAM_COLUMNS = (
 def _batch_writer(model: LinearModel, out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         defaulted = scoring.apply_defaults(batch, keep=("request_id", "customer_id", "received_at"))
-        checked = scoring.with_validation(defaulted)
+        checked = scoring.with_validation(defaulted).persist()
         rejects = checked.where(~F.col("valid")).select("request_id", "customer_id", "received_at", "errors")
         valid = checked.where(F.col("valid")).drop("errors", "valid")
         scored = score_valid_requests(valid, model, ("request_id", "customer_id", "received_at"))
@@ -51,6 +52,7 @@ def _batch_writer(model: LinearModel, out_dir: str):
             os.path.join(out_dir, "predictions", f"batch={batch_id}")
         )
         rejects.write.mode("overwrite").parquet(os.path.join(out_dir, "rejects", f"batch={batch_id}"))
+        checked.unpersist()
 
     return write
 
@@ -73,11 +75,10 @@ def start_request_stream(
         source = os.path.dirname(source)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    stream = (
-        reader.parquet(source)
-        .withWatermark("received_at", DEDUP_DELAY)
-        .dropDuplicatesWithinWatermark(["request_id"])
-    )
+    # Requests may arrive days late and copies later still, so the ids seen are kept for
+    # good; RocksDB holds them on disk and in the checkpoint instead of in memory.
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    stream = reader.parquet(source).dropDuplicates(["request_id"])
     writer = stream.writeStream.foreachBatch(_batch_writer(model, out_dir)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
     return writer.start()
