@@ -188,7 +188,9 @@ def apply_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scoring.validate_requests(_requests(spark, tables_dir))
+    from churnscope.sources.tables import new_run_dir
+
+    return scoring.check_batch(_requests(spark, tables_dir), f"{new_run_dir(spark, 'validate-requests')}/rejects")
 
 
 def harmonize_services(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -119,6 +119,20 @@ def validate_requests(defaulted: DataFrame, keep: tuple[str, ...] = ("request_id
     )
 
 
+def check_batch(defaulted: DataFrame, rejects_path: str, fail_on_invalid: bool = False) -> DataFrame:
+    """``validate_requests`` of a batch, whose invalid requests are written to ``rejects_path``.
+
+    The reject table holds every column of the request and its ``errors``. With
+    ``fail_on_invalid`` a batch with any invalid request raises ``ValueError``,
+    after the table is written.
+    """
+    whole = validate_requests(defaulted, keep=tuple(defaulted.columns))
+    whole.where("not valid").drop("valid").write.parquet(rejects_path)
+    if fail_on_invalid and (rejected := defaulted.sparkSession.read.parquet(rejects_path).count()):
+        raise ValueError(f"{rejected} invalid requests, listed in {rejects_path}")
+    return validate_requests(defaulted)
+
+
 def with_validation(defaulted: DataFrame) -> DataFrame:
     """All columns plus ``errors`` and ``valid``."""
     return defaulted.withColumn("errors", request_errors()).withColumn("valid", F.size("errors") == 0)

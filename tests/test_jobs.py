@@ -7,10 +7,11 @@ import shutil
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from churnscope import jobs
-from churnscope.operators import warehouse
+from churnscope.operators import scoring, warehouse
 from churnscope.operators.explain import LinearModel
 from churnscope.plans import book, load
 from churnscope.sources.tables import read_table
@@ -101,3 +102,15 @@ def test_stream_survives_restart(spark):
     spread = hot.groupBy(*[f"in_{c}" for c in profile]).agg(F.countDistinct("churn_probability").alias("n"))
     assert spread.where("n > 1").count() == 0
     shutil.rmtree(src)
+
+
+def test_invalid_requests_are_set_aside(spark, tmp_path):
+    requests_read = read_table(spark, data_dir("sf0.001"), "scoring_requests")
+    defaulted = scoring.apply_defaults(requests_read)
+    checked = scoring.check_batch(defaulted, str(tmp_path / "first"))
+    rejects = spark.read.parquet(str(tmp_path / "first"))
+    assert checked.count() == defaulted.count()
+    assert rejects.count() == checked.where("not valid").count() > 0
+    assert rejects.where("size(errors) = 0").isEmpty()
+    with pytest.raises(ValueError, match="invalid requests"):
+        scoring.check_batch(defaulted, str(tmp_path / "second"), fail_on_invalid=True)

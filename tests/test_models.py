@@ -96,6 +96,23 @@ def test_smote_rows_lie_between_minority_rows(spark):
         assert best < 1e-9
 
 
+def test_smote_balances_classes_with_repeated_ids(spark):
+    # Made-up rows: one id three times, twice as an exact copy.
+    rows = [("c0", 1, [0.0, 0.0]), ("c0", 1, [0.0, 0.0]), ("c0", 1, [1.0, 2.0]), ("c1", 1, [3.0, 1.0])]
+    rows += [(f"d{i}", 0, [float(i), 9.0]) for i in range(15)]
+    matrix = spark.createDataFrame(rows, "customer_id string, churn_flag int, features array<double>")
+    out = training.smote(matrix, k=2).groupBy("churn_flag", "synthetic").count().collect()
+    assert {(r.churn_flag, r.synthetic): r["count"] for r in out} == {(0, False): 15, (1, False): 4, (1, True): 11}
+
+
+def test_saved_model_scores_repeated_rows_alike(spark, tmp_path):
+    wide = jobs.customer_360(spark, data_dir("sf0.001"))
+    doubled = wide.unionByName(wide)
+    scored = training.model_bundle(spark, doubled, str(tmp_path)).collect()
+    assert len(scored) == math.ceil(0.2 * doubled.count())
+    assert all(r.probability == r.reloaded_probability and 0 <= r.probability <= 1 for r in scored)
+
+
 def _expvalue(nodes, x, present):
     by_id = {d["id"]: d for d in nodes}
 
