@@ -413,7 +413,7 @@ def _quick_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _board(spark: SparkSession, tables_dir: str):
     rows = _quick_rows(spark, tables_dir)
-    return rows, training.leaderboard(rows, models.FULL, f"scores:{tables_dir}")
+    return rows, training.leaderboard(rows, models.FULL)
 
 
 def cross_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -428,13 +428,13 @@ def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def random_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows, board = _board(spark, tables_dir)
-    trials = training.search(rows, training.tuned_pair(board), models.FULL, f"scores:{tables_dir}")
+    trials = training.search(rows, training.tuned_pair(board), models.FULL)
     return training.trials_frame(spark, trials)
 
 
 def select_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows, board = _board(spark, tables_dir)
-    trials = training.search(rows, training.tuned_pair(board), models.FULL, f"scores:{tables_dir}")
+    trials = training.search(rows, training.tuned_pair(board), models.FULL)
     w = training.choose(board, trials)
     return spark.createDataFrame(
         [(w["model_name"], w["tuned_cv_roc_auc"], w["params"])],
@@ -444,7 +444,7 @@ def select_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def out_of_fold_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows, board = _board(spark, tables_dir)
-    trials = training.search(rows, training.tuned_pair(board), models.FULL, f"scores:{tables_dir}")
+    trials = training.search(rows, training.tuned_pair(board), models.FULL)
     w = training.choose(board, trials)
     return training.out_of_fold(rows, w["model_name"], w["_params"], models.FULL).select(
         "customer_id", "churn_flag", "fold", "probability"
@@ -471,7 +471,7 @@ def train_churn_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     rows = training.workflow_rows(_wide(spark, tables_dir))
     out = new_run_dir(spark, "train-churn-model")
-    return training.train_churn_model(rows, models.FULL, f"workflow:{tables_dir}", out)
+    return training.train_churn_model(rows, models.FULL, out)
 
 
 # --- jobs that write their results --------------------------------------------
