@@ -88,9 +88,11 @@ def link_quotations(messages: DataFrame) -> DataFrame:
         .groupBy("conv_id", "turn")
         .agg(F.max("source").alias("reply_to"))
     )
-    # Every round doubles the number of replies that a pointer skips.
+    # Every round doubles the number of replies that a pointer skips. Conversations
+    # in which no pointer moves are set aside, so later rounds hold only longer ones.
     pointers = stored(replies.select("*", F.col("reply_to").alias("thread"), F.lit(1).alias("depth")), "replies")
-    while True:
+    settled = pointers.limit(0)
+    while not pointers.isEmpty():
         ahead = pointers.select(
             F.col("conv_id").alias("c"), F.col("turn").alias("t"), F.col("thread").alias("on"), F.col("depth").alias("more")
         )
@@ -106,10 +108,11 @@ def link_quotations(messages: DataFrame) -> DataFrame:
             ),
             "replies",
         )
-        pointers = moved.drop("moved")
-        if moved.where("moved").isEmpty():
-            break
-    return read.join(pointers, ["conv_id", "turn"], "left").select(
+        moving = stored(moved.where("moved").select("conv_id").distinct(), "moving")
+        moved = moved.drop("moved")
+        settled = settled.unionByName(moved.join(moving, "conv_id", "left_anti"))
+        pointers = moved.join(moving, "conv_id", "left_semi")
+    return read.join(settled, ["conv_id", "turn"], "left").select(
         "conv_id",
         F.coalesce("thread", "turn").alias("thread"),
         F.coalesce("depth", F.lit(0)).alias("depth"),

@@ -218,6 +218,17 @@ def test_quotations_restore_reply_order(spark):
     assert got == {0: (0, 0, None, said[0]), 1: (0, 1, 0, said[1]), 2: (0, 2, 1, said[2]), 3: (3, 0, None, "alone"), 4: (4, 0, None, "")}
 
 
+def test_long_exchanges_end_at_their_first_message(spark):
+    # Made-up turns; each quotes the one before it.
+    turns = lambda conv, count: [(conv, i, f"> {conv} says {i - 1}\n{conv} says {i}" if i else f"{conv} says 0") for i in range(count)]
+    rows = turns(1, 21) + turns(2, 2) + turns(3, 1) + turns(None, 2)
+    got = quotations.link_quotations(
+        spark.createDataFrame(rows, "conv_id long, turn long, text string").withColumn("role", F.lit("user"))
+    )
+    places = {(r.conv_id, r.turn): (r.thread, r.depth) for r in got.collect()}
+    assert places == {(c, t): (0, t) for c, t, _ in rows if c} | {(None, 0): (0, 0), (None, 1): (1, 0)}
+
+
 def test_grades_of_held_out_texts(spark):
     # Made-up ratings: a marker word decides the grade.
     mark = ["bad", "dull", "fine"]
