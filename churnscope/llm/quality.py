@@ -103,11 +103,13 @@ def learn_grades(documents: DataFrame, ratings: DataFrame, most_rows: int = 20_0
     share = min(1.0, most_rows / max(rated.count(), 1))
     chance = F.pmod(F.xxhash64(F.lit("draw"), "doc_id"), F.lit(1_000_000))
     drawn = stored(rated.where(chance < int(share * 1_000_000)), "ratings")
-    examples = documents.select("doc_id", "text").join(drawn, "doc_id").select("text", "grade")
+    # The key puts examples in the same order in every attempt, so that a repeated fit is the same.
+    key = F.xxhash64("doc_id", "grade", "text").alias("key")
+    examples = documents.select("doc_id", "text").join(drawn, "doc_id").select(key, "text", "grade")
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            yield pd.DataFrame({"features": [hashed_features(t) for t in b["text"]], "grade": b["grade"]})
+            yield pd.DataFrame({"key": b["key"], "features": [hashed_features(t) for t in b["text"]], "grade": b["grade"]})
 
     def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = pd.concat([pd.DataFrame({"features": [], "grade": []}), *batches], ignore_index=True)
@@ -116,8 +118,10 @@ def learn_grades(documents: DataFrame, ratings: DataFrame, most_rows: int = 20_0
             model = fit(list(rows["features"]), grades)
             yield pd.DataFrame({"weights": [model.weights], "thresholds": [model.thresholds]})
 
-    encoded = examples.mapInPandas(encode, "features array<int>, grade int")
-    fitted = encoded.coalesce(1).mapInPandas(train, "weights array<float>, thresholds array<double>").first()
+    encoded = examples.mapInPandas(encode, "key long, features array<int>, grade int")
+    # A shuffle, so that all tasks read and encode texts and one gets only the examples.
+    gathered = encoded.repartition(1).sortWithinPartitions("key")
+    fitted = gathered.mapInPandas(train, "weights array<float>, thresholds array<double>").first()
     return fitted and GradeModel(np.array(fitted.weights, np.float32), np.array(fitted.thresholds))
 
 
