@@ -140,7 +140,8 @@ def language_of(text: Column, profiles: dict[str, np.ndarray]) -> Column:
             score = np.where(norms > 0, cosines[np.arange(len(best)), best], 0.0).clip(0, 1)
             yield pd.DataFrame({"lang_pred": [names[i] for i in best], "score": score.astype(float)})
 
-    return predict(text)
+    # Otherwise a filter on the result would be moved below it and encode every text twice.
+    return predict.asNondeterministic()(text)
 
 
 def identify_language(documents: DataFrame, profiles: dict[str, np.ndarray]) -> DataFrame:
