@@ -25,10 +25,20 @@ IP = r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"
 CARD = r"[0-9]([\x20-]?[0-9])+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 URL = r"[A-Za-z][A-Za-z0-9+.-]*://[^\s<>\"']+"
-# After a cue: a separator, then a run with at least one digit and six characters.
-ACCOUNT = r"[\s]{0,3}(?:number|no\.?|id)?[\s]{0,3}[:=#]?[\s]{0,3}[\"']?(?P<value>(?=[A-Za-z-]*[0-9])[A-Za-z0-9-]{6,34})"
-
-ACCOUNT_CUES = ("account", "iban", "passport", "social security", "ssn", "password", "token", "api_key", "secret")
+# What may stand between a cue and its value.
+AFTER_CUE = r"[\s]{0,3}(?:number|no\.?|id)?[\s]{0,3}[:=#]?[\s]{0,3}[\"']?"
+# A value begins with a run that holds a digit. Account numbers may be printed in
+# groups; those of an IBAN hold letters too, and only its last one is shorter.
+IBAN = r"[A-Z]{2}[0-9]{2}(?:[ \xa0][A-Z0-9]{4}){0,7}[ \xa0](?=[A-Z]{0,3}[0-9])[A-Z0-9]{1,4}(?![A-Za-z0-9])"
+GROUPS = r"(?=[A-Za-z-]*[0-9])[A-Za-z0-9-]+(?:[ \xa0][0-9]+(?![A-Za-z0-9]|[.,:/-][0-9]))*"
+ACCOUNT = rf"{AFTER_CUE}(?P<value>{IBAN}|{GROUPS})"
+# A secret in quotes ends with them; others run on over the signs that keys are made of.
+QUOTED = r"(?<=\")(?![,:;.)\]}])(?=[^\"\s]*[0-9])[^\"\s]{6,}(?=\")|(?<=')(?![,:;.)\]}])(?=[^'\s]*[0-9])[^'\s]{6,}(?=')"
+KEY = r"(?=[A-Za-z-]*[0-9])[A-Za-z0-9-]{6,}(?:[_.~+/=]+[A-Za-z0-9-]+)*=*"
+SECRET = rf"{AFTER_CUE}(?P<value>{QUOTED}|{KEY})"
+
+ACCOUNT_CUES = ("account", "iban", "passport", "social security", "ssn")
+SECRET_CUES = ("password", "token", "api_key", "secret")
 
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 SCHEME = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+.-")
@@ -57,20 +67,22 @@ class Finder:
                 self.anchors.add_word(a + between + b, ("card", 2 + len(between)))
         for d in DIGITS:
             self.anchors.add_word(f"+{d}", ("phone", 2))
-        for cue in ACCOUNT_CUES:
-            for form in {cue, cue.upper(), cue.capitalize()}:
-                self.anchors.add_word(form, ("account", len(form)))
+        for parser, cues in (("account", ACCOUNT_CUES), ("secret", SECRET_CUES)):
+            for cue in cues:
+                for form in {cue, cue.upper(), cue.capitalize()}:
+                    self.anchors.add_word(form, (parser, len(form)))
         self.anchors.add_word("@", ("email", 1))
         self.anchors.add_word("://", ("url", 3))
         self.anchors.make_automaton()
-        patterns = {"email": EMAIL, "ip": IP, "card": CARD, "phone": PHONE, "account": ACCOUNT, "url": URL}
-        self.parsers = {kind: re.compile(p) for kind, p in patterns.items()}
+        patterns = {"email": EMAIL, "ip": IP, "card": CARD, "phone": PHONE, "account": ACCOUNT, "secret": SECRET, "url": URL}
+        self.parsers = {name: re.compile(p) for name, p in patterns.items()}
 
     def spans(self, text: str | None) -> list[tuple[str, int, int]]:
         """(kind, start, end) in code points, end exclusive, by kind and then start."""
         found: dict[str, list[tuple[str, int, int]]] = {kind: [] for kind in KINDS}
         ends = dict.fromkeys(KINDS, 0)  # spans of a kind do not overlap
-        for last, (kind, size) in self.anchors.iter(text or ""):
+        for last, (parser, size) in self.anchors.iter(text or ""):
+            kind = "account" if parser == "secret" else parser
             start, free = last - size + 1, ends[kind]
             if start < free:
                 continue
@@ -83,7 +95,7 @@ class Finder:
                     start -= 1
             elif kind == "account":
                 start += size
-            match = self.parsers[kind].match(text, start)
+            match = self.parsers[parser].match(text, start)
             if not match:
                 continue
             start, end = match.span("value") if kind == "account" else match.span()
@@ -101,6 +113,8 @@ class Finder:
             return 16 <= len(digits := _digits(entry)) <= 19 and passes_luhn(digits)
         if kind == "phone":
             return 8 <= len(_digits(entry)) <= 15
+        if kind == "account":
+            return len("".join(entry.split())) >= 6
         return True
 
 

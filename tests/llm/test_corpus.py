@@ -151,6 +151,26 @@ def test_redaction_keeps_the_rest(spark):
     assert got == ["write [EMAIL], pay [CARD].", None, "", "clean"]
 
 
+def test_nothing_is_left_of_long_secrets_and_grouped_numbers(spark):
+    # Made-up secrets and account numbers.
+    key = "04dbebab91ab85687d33eeaaf9ac699e1188f962"
+    texts = {
+        f'token = "{key}" and': 'token = "[ACCOUNT]" and',
+        f"SECRET: {key * 3}.": "SECRET: [ACCOUNT].",
+        'api_key="sk_live_4e/C39+Hq==", x': 'api_key="[ACCOUNT]", x',
+        "password a1b2c3d4_e5/f6== set": "password [ACCOUNT] set",
+        "IBAN DE89 3704 0044 0532 0130 00 in 2024": "IBAN [ACCOUNT] in 2024",
+        "iban: GB29 NWBK 6016 1331 9268 19.": "iban: [ACCOUNT].",
+        "IBAN DE89370400440532013000 or": "IBAN [ACCOUNT] or",
+        "account number 1234 5678 90, then": "account number [ACCOUNT], then",
+        "ssn 123-45-6789": "ssn [ACCOUNT]",
+        "the account 12 of 2000 users, a token 101 2023 2003": "the account 12 of 2000 users, a token 101 2023 2003",
+        "the token's 2020 value isn't known": "the token's 2020 value isn't known",
+    }
+    got = [r[0] for r in documents(spark, list(texts)).orderBy("doc_id").select(personal_data.redact(F.col("text"))).collect()]
+    assert got == list(texts.values())
+
+
 def test_repeated_passages_match_brute_force(spark):
     shared = made_up(9, 90)
     texts = [
