@@ -4,16 +4,19 @@ Every pair of neighbouring words of a document is joined by its hash to the
 places where a notice holds the same pair. A pair at document word ``d`` and
 notice word ``t`` votes for the diagonal ``d - t``. A diagonal with a vote
 from every pair of the notice is an exact copy of it; neighbouring diagonals
-are merged, so that a notice with a word added or left out is found too.
+are merged, so that a notice with a word added or left out is found too. Such
+a place is then compared with the notice word by word, as licenses often differ
+in a single word: it must hold the same names and version.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from churnscope.llm.storage import stored
 from churnscope.llm.text import words
 
 # Phrases that count only where they stand word for word, with their labels.
@@ -44,6 +47,12 @@ NOTICES = (
     ("dedicated to the public domain", "public-domain"),
 )
 
+# Names that tell licenses apart; numbers but zero do so too, as versions 2 and 2.0 are the same.
+NAMES = (
+    *("apache", "mit", "bsd", "mozilla", "eclipse", "gnu", "lesser", "library", "affero"),
+    *("cc", "nc", "sa", "nd", "noncommercial", "sharealike", "noderivatives", "noderivs"),
+)
+
 # A notice votes with one bit for each of its word pairs.
 MOST_PAIRS = 63
 # Diagonals at most this many words apart belong to one reworded notice.
@@ -64,6 +73,31 @@ def template_pairs(spark: SparkSession, phrases: Sequence, notices: Sequence) ->
     return spark.createDataFrame(rows, schema).withColumn("pair_hash", F.xxhash64("first", "second"))
 
 
+def _telling(parts: Column) -> Column:
+    """The words that tell licenses apart, in order."""
+    return F.filter(parts, lambda w: w.isin(*NAMES) | w.rlike("^[1-9][0-9]*$"))
+
+
+def _verified(documents: DataFrame, places: DataFrame, notices: DataFrame) -> DataFrame:
+    """Those of ``places`` (``doc_id``, ``notice``, ``from``, ``to``, ``lost``) whose words are a rewording of the notice."""
+    # Each word becomes one character, so that the edit distance counts words.
+    coded = lambda parts: F.array_join(
+        F.transform(parts, lambda w: F.char(F.array_position("notice_words", w) + 48)), ""
+    )
+    start = F.greatest("from", F.lit(0))
+    found = (
+        documents.select("doc_id", "text")
+        .join(places, "doc_id")
+        .join(F.broadcast(notices), "notice")
+        .withColumn("span", F.slice(words(F.col("text")), start + 1, F.greatest(F.col("to") - start, F.lit(0))))
+    )
+    # Every lost pair stands for at most DRIFT words that were changed.
+    is_close = F.levenshtein(coded(F.col("span")), coded(F.col("notice_words"))) <= DRIFT * F.greatest("lost", F.lit(1))
+    telling = _telling(F.col("notice_words"))
+    is_same = (F.size(telling) == 0) | (_telling(F.col("span")) == telling)
+    return found.where(is_close & is_same).select(places.columns).distinct()
+
+
 def scan_licenses(
     documents: DataFrame,
     phrases: Sequence = PHRASES,
@@ -75,8 +109,8 @@ def scan_licenses(
     Returns one row per ``doc_id``: ``n_words``; ``n_base``, ``first_word``
     and ``last_word`` for the places of exact phrases (null starts where
     there is none); ``base_labels``; ``labels`` with those of reworded
-    notices whose pairs are present to ``least_share`` or more; and
-    ``score``, the largest share of a notice found. Labels are sorted and
+    notices whose pairs are present to ``least_share`` or more, with the same
+    names and version; and ``score``, the largest share of a notice found. Labels are sorted and
     comma-joined, empty where there are none. A null or empty text has no
     words. Exact copies of a row count once; rows without ``doc_id`` are
     left out; other columns are ignored.
@@ -109,27 +143,48 @@ def scan_licenses(
     )
     along = Window.partitionBy("doc_id", "notice").orderBy("diagonal")
     starts_run = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(along) > DRIFT, F.lit(True))
-    runs = (
+    is_whole = F.bit_count("votes") == F.col("pairs")
+    lowest = F.col("votes").bitwiseAND(-F.col("votes"))
+    runs = stored(
         diagonals.withColumn("starts_run", starts_run.cast("int"))
         .withColumn("run", F.sum("starts_run").over(along))
         .groupBy("doc_id", "notice", "exact", "label", "pairs", "run")
         .agg(
             F.max("n_words").alias("n_words"),
-            (F.bit_count(F.bit_or("votes")) / F.first("pairs")).alias("share"),
-            F.count_if(F.bit_count("votes") == F.col("pairs")).alias("places"),
-            F.min(F.when(F.bit_count("votes") == F.col("pairs"), F.col("diagonal"))).alias("first_place"),
-            F.max(F.when(F.bit_count("votes") == F.col("pairs"), F.col("diagonal"))).alias("last_place"),
+            F.bit_count(F.bit_or("votes")).alias("found"),
+            F.count_if(is_whole).alias("places"),
+            F.min(F.when(is_whole, F.col("diagonal"))).alias("first_place"),
+            F.max(F.when(is_whole, F.col("diagonal"))).alias("last_place"),
+            # The notice begins on the diagonal of its first pair and ends on that of its last.
+            F.min_by("diagonal", F.struct(lowest, -F.bit_count("votes"), "diagonal")).alias("from"),
+            (F.max_by("diagonal", F.struct("votes", "diagonal")) + F.col("pairs") + 1).alias("to"),
         )
+        .withColumn("share", F.col("found") / F.col("pairs")),
+        "license-runs",
+    )
+    reworded = stored(
+        runs.where(~F.col("exact") & (F.col("places") == 0) & (F.col("share") >= least_share)).select(
+            "doc_id", "notice", "label", "share", "from", "to", (F.col("pairs") - F.col("found")).alias("lost")
+        ),
+        "reworded-notices",
     )
-    exact = F.col("exact") & (F.col("places") > 0)
-    reworded = ~F.col("exact") & (F.col("share") >= least_share)
+    notice_words = spark.createDataFrame(
+        [(len(phrases) + i, text.split()) for i, (text, _) in enumerate(notices)], "notice int, notice_words array<string>"
+    )
+    verified = _verified(documents, reworded, notice_words).select("doc_id", "label", "share")
+    whole = F.col("places") > 0
+    exact = F.col("exact") & whole
     joined = lambda label: F.array_join(F.array_sort(F.collect_set(label)), ",")
-    return runs.groupBy("doc_id").agg(
+    rows = runs.withColumn("label_found", F.when(whole, F.col("label"))).withColumn(
+        "share_found", F.when(whole, F.lit(1.0))
+    )
+    more = verified.select("doc_id", F.col("label").alias("label_found"), F.col("share").alias("share_found"))
+    return rows.unionByName(more, allowMissingColumns=True).groupBy("doc_id").agg(
         F.max("n_words").cast("long").alias("n_words"),
         F.coalesce(F.sum(F.when(exact, F.col("places"))), F.lit(0)).cast("long").alias("n_base"),
         F.min(F.when(exact, F.col("first_place"))).cast("long").alias("first_word"),
         F.max(F.when(exact, F.col("last_place"))).cast("long").alias("last_word"),
         joined(F.when(exact, F.col("label"))).alias("base_labels"),
-        joined(F.when(exact | reworded, F.col("label"))).alias("labels"),
-        F.coalesce(F.max(F.when(exact, F.lit(1.0)).when(reworded, F.col("share"))), F.lit(0.0)).alias("score"),
+        joined(F.col("label_found")).alias("labels"),
+        F.coalesce(F.max("share_found"), F.lit(0.0)).alias("score"),
     )

@@ -70,6 +70,24 @@ def test_license_phrases_match_brute_force(spark):
     assert licenses.scan_licenses(documents(spark, [])).count() == 0
 
 
+def test_reworded_notices_keep_name_and_version(spark):
+    texts = {
+        "Licensed under the GNU General Public License, version 3": "gpl,gpl-3.0",
+        "so licensed under the GNU General Public License version 2 or later": "gpl,gpl-2.0",
+        "licensed under the GNU Lesser General Public License version 2": "lgpl",
+        "Mozilla Public License version 2.0": "mpl-2.0",
+        "Eclipse Public License, the version 2.0": "epl-2.0",
+        "licensed under the fine Apache License, version 2": "apache",
+        "licensed under Apache License, version 2.0": "apache",
+        "x licensed under the Apache License, version 2": "apache,apache-2.0",
+        "licensed under CC BY-NC-SA 4.0": "cc-by",
+        "licensed under the CC BY-NC 4.0": "cc-by,cc-by-nc",
+        "redistribution and use in source or binary forms with or without modification are permitted": "bsd",
+    }
+    got = licenses.scan_licenses(documents(spark, list(texts))).orderBy("doc_id").collect()
+    assert [r.labels for r in got] == list(texts.values())
+
+
 def test_contamination_finds_every_window(spark):
     items = [made_up(1, 30), made_up(2, 10), "only three words", None, "", made_up(1, 30)]
     texts = [
