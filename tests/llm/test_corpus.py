@@ -9,6 +9,7 @@ from itertools import combinations
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from churnscope.llm import (
     contamination,
     embeddings,
@@ -285,3 +286,24 @@ def test_empty_tables(spark):
     assert substrings.remove_repeats(empty).count() == 0
     assert personal_data.find_personal_data(empty).count() == 0
     assert quality.learn_grades(empty, spark.createDataFrame([], "doc_id long, grade int")) is None
+
+
+def with_ids(spark, rows):
+    """Documents of (id, text) whose ids may be repeated or missing."""
+    return spark.createDataFrame([(i, t, None, "s", -1, "x") for i, t in rows], SCHEMA)
+
+
+def test_one_row_of_each_group_of_copies_stays(spark):
+    a, b, c, d = (made_up(i, 40) for i in range(20, 24))
+    rows = [(5, a), (5, a), (None, a), (3, b), (3, c), (4, c), (None, d), (None, d), (9, b), (4, b)]
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, with_ids(spark, rows), "")
+    got = [(r.doc_id, r.text) for r in kept.collect()]
+    assert sorted(got, key=str) == sorted([(5, a), (3, b), (3, c), (None, d)], key=str)
+
+
+def test_benchmark_passages_go_whatever_the_id(spark, tmp_path):
+    item, a, b = (made_up(i, 20) for i in range(30, 33))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(None, f"{a} {item}"), (None, a), (7, item), (7, b)]
+    kept = corpus_pipeline.drop_benchmark_passages(spark, with_ids(spark, rows), str(tmp_path))
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(None, a), (7, b)}
