@@ -75,6 +75,7 @@ def plan_mix(
     most_repeats: float = 4.0,
     block_tokens: int = 1_000_000,
     seed: int = 17,
+    whole: bool = False,
 ) -> DataFrame:
     """Which documents to take from every source, and in which pass.
 
@@ -85,15 +86,19 @@ def plan_mix(
     target share of the source). A source misses its budget by less than one
     document. Documents without a source form one of their own. Those without
     text hold no tokens and come in every full pass. Repeated rows count as
-    often as they occur; other columns are ignored.
+    often as they occur. With ``whole``, the column ``document`` holds all columns
+    of the row, so that no join by id is needed; else other columns are ignored.
     """
+    carried = ["document"] if whole else []
     # Blocks are parts of the hash range, so that a large source has many.
     rows = stored(
         documents.select(
             "doc_id",
             "source",
             count_tokens(F.col("text")).alias("tokens"),
-            F.xxhash64(F.lit(seed), "doc_id").alias("draw"),
+            # Rows without an id are told apart by their text.
+            F.xxhash64(F.lit(seed), "doc_id", F.when(F.col("doc_id").isNull(), F.col("text"))).alias("draw"),
+            *[F.struct(*[documents[f"`{c}`"] for c in documents.columns]).alias(c) for c in carried],
         ),
         "mix-tokens",
     )
@@ -122,7 +127,7 @@ def plan_mix(
         .where("left > 0")
         .select(F.col("of").alias("cut_of"), F.col("block").alias("cut_block"), "size", "left")
     )
-    last = dealt.join(blocks, F.col("of").eqNullSafe(F.col("cut_of")) & (F.col("block") == F.col("cut_block")))
+    last = dealt.join(F.broadcast(blocks), F.col("of").eqNullSafe(F.col("cut_of")) & (F.col("block") == F.col("cut_block")))
     # Only one block of a source is cut, and blocks have a bounded number of tokens.
     inside = Window.partitionBy("of", "block").orderBy("draw", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
     cut = (
@@ -130,12 +135,12 @@ def plan_mix(
         .withColumn("before", F.coalesce(F.sum("tokens").over(inside), F.lit(0)))
         .where("before < left")
     )
-    columns = ["doc_id", "source", "tokens", "draw", "weight"]
+    columns = ["doc_id", "source", "tokens", "draw", "weight", *carried]
     partial = last.where("size <= left").select(*columns, "passes").unionByName(cut.select(*columns, "passes"))
     full = dealt.where("passes > 0").withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("passes") - 1)))
     chosen = full.select(*columns, F.col("epoch").cast("int")).unionByName(
         partial.select(*columns, F.col("passes").cast("int").alias("epoch"))
     )
     return chosen.select(
-        "doc_id", "source", "tokens", "epoch", F.xxhash64(F.lit(seed), "draw", "epoch").alias("place"), "weight"
+        "doc_id", "source", "tokens", "epoch", F.xxhash64(F.lit(seed), "draw", "epoch").alias("place"), "weight", *carried
     )

@@ -307,3 +307,11 @@ def test_benchmark_passages_go_whatever_the_id(spark, tmp_path):
     rows = [(None, f"{a} {item}"), (None, a), (7, item), (7, b)]
     kept = corpus_pipeline.drop_benchmark_passages(spark, with_ids(spark, rows), str(tmp_path))
     assert {(r.doc_id, r.text) for r in kept.collect()} == {(None, a), (7, b)}
+
+
+def test_mix_takes_each_row_once_a_pass(spark):
+    rows = [(None, made_up(i, 20)) for i in range(40, 60)] + [(1, made_up(60, 20))] * 3 + [(2, made_up(61, 20))]
+    mix = corpus_pipeline.mix_sources(spark, with_ids(spark, rows), "").collect()
+    # One source fills the budget with a single full pass.
+    assert sorted(((r.doc_id, r.text) for r in mix), key=str) == sorted(rows, key=str)
+    assert {r.epoch for r in mix} == {0} and len({r.place for r in mix}) == 22
