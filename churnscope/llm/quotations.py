@@ -2,7 +2,8 @@
 
 Lines that begin with ``>`` quote another message, one mark for each level.
 Quoted passages are matched by hash with the messages that hold them as their
-own words. The nearest earlier one is what a message replies to.
+own words. The nearest earlier one is what a message replies to. Where there is
+none, deeper passages are matched with messages that quote them one level less.
 """
 
 from __future__ import annotations
@@ -46,6 +47,28 @@ def parse(text: str | None) -> tuple[str, list[tuple[int, str]]]:
     return "\n".join(own).strip(), passages
 
 
+def _deeper_replies(read: DataFrame, replies: DataFrame) -> DataFrame:
+    """Replies (``conv_id``, ``turn``, ``reply_to``) of messages that have none in ``replies`` but quote deeper passages."""
+    known = read.where("conv_id is not null and turn is not null")
+    unlinked = stored(
+        known.where(F.exists("passages", lambda p: p["level"] > 1))
+        .select("conv_id", "turn")
+        .distinct()
+        .join(replies, ["conv_id", "turn"], "left_anti"),
+        "unlinked",
+    )
+    passages = lambda rows: rows.select("conv_id", "turn", F.explode("passages").alias("p")).select("conv_id", "turn", "p.*")
+    quoting = passages(known.join(unlinked, ["conv_id", "turn"], "left_semi")).where("level > 1")
+    holding = passages(known.join(unlinked.select("conv_id").distinct(), "conv_id", "left_semi")).where("level > 0")
+    both = quoting.withColumn("level", F.col("level") - 1).withColumn("quotes", F.lit(True)).unionByName(
+        holding.withColumn("quotes", F.lit(False))
+    )
+    earlier = Window.partitionBy("conv_id", "hash", "level").orderBy("turn", F.desc("quotes"))
+    source = F.last(F.when(~F.col("quotes"), F.col("turn")), ignorenulls=True).over(earlier)
+    found = both.distinct().withColumn("source", source).where("quotes and source < turn")
+    return found.groupBy("conv_id", "turn").agg(F.max("source").alias("reply_to"))
+
+
 def link_quotations(messages: DataFrame) -> DataFrame:
     """Messages (``conv_id``, ``turn``, ``role``, ``text``) in reply order, without quotations.
 
@@ -82,12 +105,14 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     # Quotations of a turn sort before its own words, so that none answers itself.
     earlier = Window.partitionBy("conv_id", "hash").orderBy("turn", F.desc("level"))
     source = F.last(F.when(F.col("level") == 0, F.col("turn")), ignorenulls=True).over(earlier)
-    replies = (
+    replies = stored(
         passages.withColumn("source", source)
         .where("level = 1 and source is not null")
         .groupBy("conv_id", "turn")
-        .agg(F.max("source").alias("reply_to"))
+        .agg(F.max("source").alias("reply_to")),
+        "direct-replies",
     )
+    replies = replies.unionByName(_deeper_replies(read, replies))
     # Every round doubles the number of replies that a pointer skips. Conversations
     # in which no pointer moves are set aside, so later rounds hold only longer ones.
     pointers = stored(replies.select("*", F.col("reply_to").alias("thread"), F.lit(1).alias("depth")), "replies")

@@ -257,6 +257,14 @@ def test_quotations_restore_reply_order(spark):
     assert got == {0: (0, 0, None, said[0]), 1: (0, 1, 0, said[1]), 2: (0, 2, 1, said[2]), 3: (3, 0, None, "alone"), 4: (4, 0, None, "")}
 
 
+def test_deeper_quotations_link_where_no_other_does(spark):
+    # Made-up mail; the third message quotes only what the second one quoted.
+    texts = ["First words", "> First words\nsecond", "> > First words\nthird", "> > > First words\nfourth", "> > unknown\nfifth"]
+    rows = [(1, i, "user", t) for i, t in enumerate(texts)]
+    got = quotations.link_quotations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    assert {r.turn: (r.thread, r.reply_to) for r in got.collect()} == {0: (0, None), 1: (0, 0), 2: (0, 1), 3: (0, 2), 4: (4, None)}
+
+
 def test_long_exchanges_end_at_their_first_message(spark):
     # Made-up turns; each quotes the one before it.
     turns = lambda conv, count: [(conv, i, f"> {conv} says {i - 1}\n{conv} says {i}" if i else f"{conv} says 0") for i in range(count)]
