@@ -7,10 +7,25 @@ this package and derives the columns of the report from its result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from churnscope.llm import contamination, embeddings, fingerprints, language, licenses, mixing, personal_data, quality, substrings
+from churnscope.llm import (
+    centroids,
+    contamination,
+    embeddings,
+    fingerprints,
+    language,
+    licenses,
+    mixing,
+    packing,
+    periodicity,
+    personal_data,
+    quality,
+    substrings,
+)
 from churnscope.sources.tables import read_table
 
 
@@ -115,3 +130,48 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce("n_spans", F.lit(0)).cast("long").alias("n_spans"),
         F.coalesce("kept_sha256", "sha256").alias("kept_sha256"),
     )
+
+
+def periodic_stretches(documents: DataFrame) -> DataFrame:
+    """Stretches that repeat their words at least four times in a row, and every text without the repetitions."""
+    found = periodicity.collapse_runs(documents)
+    # The longest run; of equal ones the first, then that with the smallest period.
+    longest = F.array_max(
+        F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period")))
+    )
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select("doc_id", "runs", "collapsed", longest.alias("longest")).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.start")).alias("start"),
+        F.col("longest.length").alias("length"),
+        (-F.col("longest.period")).alias("period"),
+        F.floor(1000 * F.col("longest.length") / -F.col("longest.period")).cast("long").alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where the tokens of every document stand in training sequences of 2,048."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    pieces = packing.tokenize(read_table(spark, tables_dir, "documents"), os.path.join(folder, "word_bpe_49k.json"))
+    # The plan needs no ids, only their checksum.
+    return packing.pack(
+        pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    )
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest of 40 centroids for every embedding, and how tight the clusters are."""
+    assigned, found = centroids.cluster_vectors(read_table(spark, tables_dir, "embeddings"), dimensions=64, count=40)
+    inertia = F.coalesce(F.sum("inertia").over(Window.partitionBy()), F.lit(0))
+    clusters = found.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        inertia.alias("inertia"),
+        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"),
+    )
+    return assigned.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
