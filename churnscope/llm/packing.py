@@ -8,9 +8,12 @@ over the free places finds that sequence.
 
 from __future__ import annotations
 
+import json
+import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -27,7 +30,8 @@ MEMORY = 1 << 19
 # Pieces of text that are encoded at once, in characters.
 BATCH_CHARS = 1 << 20
 
-PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
+# Letters, and punctuation after them, which tokenizers take apart.
+LETTERS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
 # Parts words for Python, but not for tokenizers.
 SEPARATORS = re.compile(r"[\x1c-\x1f]")
 
@@ -35,45 +39,41 @@ SEPARATORS = re.compile(r"[\x1c-\x1f]")
 class WordEncoder:
     """Encodes texts word by word and remembers the ids of words, as little-endian 32-bit numbers.
 
-    This equals encoding whole texts for tokenizers that drop white space, lower
-    case and part letters from punctuation.
+    This equals encoding whole texts for byte-level tokenizers that drop white
+    space, lower case and part letters from punctuation. ``model`` is such a
+    tokenizer as JSON.
     """
 
-    def __init__(self, tokenizer):
-        self.tokenizer = tokenizer
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", e.ids).tobytes() for e in found]
-
-    @staticmethod
-    def _parts(word: str) -> tuple[str, str]:
-        """A word and the punctuation after it, if they can be encoded apart."""
-        stem = word.rstrip(PUNCTUATION)
-        if not stem or stem[-1] > "ɏ" or not stem[-1].lower().isalnum() or "|" in word:
-            return word, ""
-        return (stem.lower() if stem.isascii() else stem), word[len(stem) :]
-
-    def _learn(self, words: set[str]) -> None:
-        parts = {word: self._parts(word) for word in words}
-        new = list({part for pair in parts.values() for part in pair if part}.difference(self.known))
-        self.known.update(zip(new, self._encode(new)))
-        self.known[""] = b""
-        for word, (stem, tail) in parts.items():
-            self.known[word] = self.known[stem] + self.known[tail]
+    def __init__(self, model: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(model)
+        # Lower-case letters need neither cleaning nor parting, which take most of the time.
+        bytes_only = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+        self.letters = Tokenizer.from_str(json.dumps(json.loads(model) | {"normalizer": None, "pre_tokenizer": bytes_only}))
+        self.known: dict[str, bytes] = {"": b""}
+
+    def _learn(self, texts: Iterable[str], tokenizer) -> None:
+        new = list(set(texts).difference(self.known))
+        found = tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        self.known.update(zip(new, [array("I", e.ids).tobytes() for e in found]))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [[] if SEPARATORS.search(text) else text.split() for text in texts]
-        words = {word for part in split for word in part}
+        split = [[text] if SEPARATORS.search(text) else text.split() for text in texts]
+        words = set().union(*split)
         if len(self.known) + len(words) > MEMORY:
-            self.known.clear()
-        self._learn(words.difference(self.known))
-        known = self.known.__getitem__
-        return [
-            b"".join(map(known, part)) if part else self._encode([text])[0] if text else b""
-            for text, part in zip(texts, split)
-        ]
+            self.known = {"": b""}
+        known, simple, others = self.known, [], []
+        for word in words.difference(known):
+            if match := LETTERS.fullmatch(word):
+                simple.append((word, match[1].lower(), match[2]))
+            else:
+                others.append(word)
+        self._learn((stem for _, stem, _ in simple), self.letters)
+        self._learn([*(tail for _, _, tail in simple), *others], self.tokenizer)
+        for word, stem, tail in simple:
+            known[word] = known[stem] + known[tail]
+        return [b"".join([known[word] for word in part]) for part in split]
 
 
 def tokenize(documents: DataFrame, tokenizer_file: str, window: int = 2048) -> DataFrame:
@@ -85,14 +85,13 @@ def tokenize(documents: DataFrame, tokenizer_file: str, window: int = 2048) -> D
     (little-endian unsigned 32-bit numbers) and ``doc_tokens``. Repeated rows
     and missing ids are kept; other columns are ignored.
     """
-    from tokenizers import Tokenizer
-
     # The tokenizer goes with the tasks, as executors need not have the driver's folders.
-    model = Tokenizer.from_file(tokenizer_file).to_str()
+    model = Path(tokenizer_file).read_text("utf-8")
     end = array("I", [END_OF_TEXT]).tobytes()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordEncoder(Tokenizer.from_str(model))
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has a task for every core
+        encoder = WordEncoder(model)
         for batch in batches:
             texts = batch["text"].fillna("")
             group = texts.str.len().cumsum() // BATCH_CHARS

@@ -111,7 +111,7 @@ def tokenizer_file():
 
 def test_words_encode_as_whole_texts_do():
     tokenizer, pick = Tokenizer.from_file(tokenizer_file()), random.Random(3)
-    encoder = packing.WordEncoder(tokenizer)
+    encoder = packing.WordEncoder(tokenizer.to_str())
     # Made-up strings of signs that tokenizers treat in special ways.
     signs = ["a", "B", "é", "é", "Σ", "İ", "ß", "'s", "'", "n't", ".", "...", "!?", "1", "²", " ", "\x1d", " ", "…", "中", "<|endoftext|>", "|", "😀"]
     texts = ["".join(pick.choices(signs, k=pick.randrange(12))) for _ in range(4000)]
