@@ -8,7 +8,6 @@ over the free places finds that sequence.
 
 from __future__ import annotations
 
-import json
 import os
 import re
 from array import array
@@ -31,7 +30,8 @@ MEMORY = 1 << 19
 BATCH_CHARS = 1 << 20
 
 # Letters, and punctuation after them, which tokenizers take apart.
-LETTERS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
+LETTERS = re.compile(r"([a-zß-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
+BEYOND_LATIN = re.compile(r"[^\x00-ÿ]")
 # Parts words for Python, but not for tokenizers.
 SEPARATORS = re.compile(r"[\x1c-\x1f]")
 
@@ -40,42 +40,59 @@ class WordEncoder:
     """Encodes texts word by word and remembers the ids of words, as little-endian 32-bit numbers.
 
     This equals encoding whole texts for byte-level tokenizers that drop white
-    space, lower case and part letters from punctuation. ``model`` is such a
-    tokenizer as JSON.
+    space, lower case, part letters from punctuation and mark the end of words.
+    ``model`` is such a tokenizer as JSON.
     """
 
     def __init__(self, model: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
         self.tokenizer = Tokenizer.from_str(model)
         # Lower-case letters need neither cleaning nor parting, which take most of the time.
-        bytes_only = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
-        self.letters = Tokenizer.from_str(json.dumps(json.loads(model) | {"normalizer": None, "pre_tokenizer": bytes_only}))
+        self.plain = Tokenizer(self.tokenizer.model)
+        self.plain.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+        vocabulary, mark = self.plain.get_vocab(), self.tokenizer.model.end_of_word_suffix
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(mark)]] = True
         self.known: dict[str, bytes] = {"": b""}
 
-    def _learn(self, texts: Iterable[str], tokenizer) -> None:
+    def _learn(self, texts: Iterable[str]) -> None:
         new = list(set(texts).difference(self.known))
-        found = tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
         self.known.update(zip(new, [array("I", e.ids).tobytes() for e in found]))
 
+    def _learn_plain(self, words: Iterable[str]) -> None:
+        new = list(set(words).difference(self.known))
+        groups = [" ".join(new[i : i + 64]) for i in range(0, len(new), 64)]
+        ids = array("I", [i for e in self.plain.encode_batch_fast(groups, add_special_tokens=False) for i in e.ids])
+        ends = (4 * np.flatnonzero(self.ends_word[np.frombuffer(ids, np.uint32)]) + 4).tolist()
+        raw = ids.tobytes()
+        self.known.update({word: raw[a:b] for word, a, b in zip(new, [0, *ends], ends)})
+
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [[text] if SEPARATORS.search(text) else text.split() for text in texts]
+        split = [[text] if SEPARATORS.search(text) else _lower(text).split() for text in texts]
         words = set().union(*split)
         if len(self.known) + len(words) > MEMORY:
             self.known = {"": b""}
         known, simple, others = self.known, [], []
         for word in words.difference(known):
             if match := LETTERS.fullmatch(word):
-                simple.append((word, match[1].lower(), match[2]))
+                simple.append((word, *match.groups()))
             else:
                 others.append(word)
-        self._learn((stem for _, stem, _ in simple), self.letters)
-        self._learn([*(tail for _, _, tail in simple), *others], self.tokenizer)
+        self._learn_plain(stem for _, stem, _ in simple)
+        self._learn([*(tail for _, _, tail in simple), *others])
         for word, stem, tail in simple:
             known[word] = known[stem] + known[tail]
         return [b"".join([known[word] for word in part]) for part in split]
 
 
+def _lower(text: str) -> str:
+    """Lower case of texts where it depends on no neighbouring letter and turns no word into a special token."""
+    return text if BEYOND_LATIN.search(text) or "<|" in text else text.lower()
+
+
 def tokenize(documents: DataFrame, tokenizer_file: str, window: int = 2048) -> DataFrame:
     """Token ids of every text, ended by id 1 and cut into pieces of ``window`` ids and a last, shorter one.
 
