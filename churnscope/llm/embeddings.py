@@ -25,21 +25,23 @@ CHUNK_BITS = BITS // CHUNKS
 RADIUS = 3 * CHUNKS - 1
 
 
-def learn_rotation(sample: np.ndarray, rounds: int = 30, seed: int = 5) -> tuple[np.ndarray, np.ndarray]:
-    """Mean and projection (dimensions x 64) whose signs keep most of a sample of unit vectors."""
-    mean = sample.mean(axis=0)
-    centred = sample - mean
-    values, axes = np.linalg.eigh(np.cov(centred, rowvar=False).reshape(centred.shape[1], -1))
+def learn_rotation(sample: np.ndarray, rounds: int = 30, seed: int = 5) -> np.ndarray:
+    """Projection (dimensions x 64) whose signs keep most of a sample of unit vectors.
+
+    Like the cosine, the codes are taken from the origin and not from the mean,
+    so that vectors with a strong common direction keep near codes.
+    """
+    values, axes = np.linalg.eigh(sample.T @ sample)
     axes = axes[:, np.argsort(-values)[:BITS]]
     if axes.shape[1] < BITS:  # short vectors: more bits than axes come from turned copies
         turned = np.random.default_rng(seed).normal(size=(axes.shape[1], BITS - axes.shape[1]))
         axes = np.hstack([axes, axes @ turned])
-    projected = centred @ axes
+    projected = sample @ axes
     turn = np.linalg.qr(np.random.default_rng(seed).normal(size=(BITS, BITS)))[0]
     for _ in range(rounds):
         left, _, right = np.linalg.svd(np.sign(projected @ turn).T @ projected)
         turn = (left @ right).T
-    return mean, axes @ turn
+    return axes @ turn
 
 
 def _neighbours(chunk: Column) -> Column:
@@ -115,12 +117,12 @@ def link_embeddings(vectors: DataFrame, least_cosine: float = 0.95, sample_rows:
             out[i] /= np.linalg.norm(out[i])
         return out
 
-    mean, projection = learn_rotation(padded(sample)) if len(sample) > 1 else (np.zeros(width), np.zeros((width, BITS)))
+    projection = learn_rotation(padded(sample)) if len(sample) else np.zeros((width, BITS))
 
     @F.pandas_udf("long")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            signs = (padded(list(batch)) - mean) @ projection > 0
+            signs = padded(list(batch)) @ projection > 0
             yield pd.Series(np.packbits(signs, axis=1, bitorder="little").view(np.int64)[:, 0])
 
     coded = stored(distinct.select("id", encode("v").alias("code")), "codes")

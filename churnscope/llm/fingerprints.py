@@ -19,7 +19,8 @@ from churnscope.llm.components import connected_components
 from churnscope.llm.storage import stored
 
 BITS = 64
-# Buckets up to this size compare their members; larger ones are split exactly.
+# Buckets up to this size compare their members; larger ones are split by free
+# bits, which finds the same groups. The size decides only which way is faster.
 SMALL_BUCKET = 64
 # Shingles whose bits are counted at once.
 CHUNK = 1 << 16

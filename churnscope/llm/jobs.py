@@ -101,10 +101,7 @@ def quality_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expected grade of every document: 0 toxic, 1 poor, 2 good, learnt from the rated ones."""
     documents, labels = (read_table(spark, tables_dir, t) for t in ("documents", "labels"))
     grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
-    model = quality.learn_grades(documents, labels.select("doc_id", grade.alias("grade")))
-    if model is None:
-        raise ValueError("labels must hold at least two different grades")
-    return quality.grade_texts(documents, model)
+    return quality.grade_texts(documents, quality.learn_grades(documents, labels.select("doc_id", grade.alias("grade"))))
 
 
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,7 +119,7 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     cleaned = substrings.remove_repeats(documents).select(
         "doc_id", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
-    )
+    ).dropDuplicates(["doc_id"])  # a repeated row has equal results
     return whole.join(cleaned, "doc_id", "left").select(
         "doc_id",
         "n_bytes",

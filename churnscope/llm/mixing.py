@@ -85,7 +85,8 @@ def plan_mix(
     0), ``place`` (sorting by it interleaves the sources) and ``weight`` (the
     target share of the source). A source misses its budget by less than one
     document. Documents without a source form one of their own. Those without
-    text hold no tokens and come in every full pass. Repeated rows count as
+    text hold no tokens and come in every full pass; a source of only such
+    documents comes once. Repeated rows count as
     often as they occur. With ``whole``, the column ``document`` holds all columns
     of the row, so that no join by id is needed; else other columns are ignored.
     """
@@ -102,18 +103,21 @@ def plan_mix(
         ),
         "mix-tokens",
     )
-    sources = stored(rows.groupBy("source").agg(F.sum("tokens").alias("tokens")).where("tokens > 0"), "mix-sources")
+    sources = stored(rows.groupBy("source").agg(F.sum("tokens").alias("tokens")), "mix-sources")
+    with_text = sources.where("tokens > 0")
     total = sources.agg(F.sum("tokens")).first()[0] or 0
     budget = total if budget is None else budget
-    exponent = find_exponent(sources, budget, target_entropy, most_repeats)
+    exponent = find_exponent(with_text, budget, target_entropy, most_repeats)
     power = F.pow(F.col("tokens").cast("double"), F.lit(exponent))
-    norm = sources.agg(F.sum(power)).first()[0] or 1.0
+    norm = with_text.agg(F.sum(power)).first()[0] or 1.0
+    # A source without any text weighs nothing and comes once.
+    if_text = lambda value, other: F.when(F.col("tokens") > 0, value).otherwise(other)
     quotas = sources.select(
         F.col("source").alias("of"),
-        (power / norm).alias("weight"),
-        F.ceil(F.col("tokens") / block_tokens).alias("blocks"),
-        F.floor(power / norm * budget / F.col("tokens")).alias("passes"),
-        (power / norm * budget % F.col("tokens")).alias("rest"),
+        if_text(power / norm, 0.0).alias("weight"),
+        F.ceil(F.greatest("tokens", F.lit(1)) / block_tokens).alias("blocks"),
+        if_text(F.floor(power / norm * budget / F.col("tokens")), 1).alias("passes"),
+        if_text(power / norm * budget % F.col("tokens"), 0.0).alias("rest"),
     )
     dealt = rows.join(quotas, F.col("source").eqNullSafe(F.col("of"))).withColumn(
         "block", F.pmod(F.shiftright("draw", 16), F.col("blocks"))
@@ -127,7 +131,7 @@ def plan_mix(
         .where("left > 0")
         .select(F.col("of").alias("cut_of"), F.col("block").alias("cut_block"), "size", "left")
     )
-    last = dealt.join(F.broadcast(blocks), F.col("of").eqNullSafe(F.col("cut_of")) & (F.col("block") == F.col("cut_block")))
+    last = dealt.join(blocks, F.col("of").eqNullSafe(F.col("cut_of")) & (F.col("block") == F.col("cut_block")))
     # Only one block of a source is cut, and blocks have a bounded number of tokens.
     inside = Window.partitionBy("of", "block").orderBy("draw", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
     cut = (

@@ -108,7 +108,8 @@ class Finder:
     @staticmethod
     def is_valid(kind: str, entry: str) -> bool:
         if kind == "ip":
-            return all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in entry.split("."))
+            values = [p.lstrip("0") or "0" for p in entry.split(".")]
+            return all(len(v) <= 3 and int(v) <= 255 for v in values)
         if kind == "card":
             return 16 <= len(digits := _digits(entry)) <= 19 and passes_luhn(digits)
         if kind == "phone":

@@ -125,15 +125,18 @@ def learn_grades(documents: DataFrame, ratings: DataFrame, most_rows: int = 20_0
     return fitted and GradeModel(np.array(fitted.weights, np.float32), np.array(fitted.thresholds))
 
 
-def grade_texts(documents: DataFrame, model: GradeModel, least_chance: float = 0.5) -> DataFrame:
+def grade_texts(documents: DataFrame, model: GradeModel | None, least_chance: float = 0.5) -> DataFrame:
     """Grade every row of ``documents`` (``doc_id``, ``text``).
 
     Returns ``doc_id``, ``expected_grade``, ``top_chance`` (of the highest
     grade), ``low_chance`` (of the lowest) and ``kept``: whether the highest
     grade has a chance of ``least_chance`` or more. A null text is an empty
     one. Repeated rows and null ids come back as they are; other columns are
-    ignored.
+    ignored. Without a model all grades and ``kept`` are null.
     """
+    if model is None:
+        unknown = [F.lit(None).cast("double").alias(c) for c in ("expected_grade", "top_chance", "low_chance")]
+        return documents.select("doc_id", *unknown, F.lit(None).cast("boolean").alias("kept"))
 
     @F.pandas_udf("expected_grade double, top_chance double, low_chance double")
     def grade(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:

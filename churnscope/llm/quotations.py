@@ -19,7 +19,7 @@ from churnscope.llm.storage import stored
 
 MARKS = re.compile(r"(?:[ \t]?>)*")
 # A line such as "On Monday, A wrote:" that leads in a quotation.
-LEAD_IN = re.compile(r".{0,200}\bwrote:\s*")
+LEAD_IN = re.compile(r".*\bwrote:\s*")
 
 
 def parse(text: str | None) -> tuple[str, list[tuple[int, str]]]:

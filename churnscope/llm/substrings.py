@@ -22,10 +22,10 @@ from churnscope.llm.storage import stored
 
 WINDOW = 200
 PIECE = 64
-# Stretches that one shard sorts, and stretches of one name beyond which their
-# windows are spread over all tasks by their hashes.
-SHARD = 4_000
-CROWD = 2_000
+# Bytes that one shard sorts, and bytes of one name beyond which its windows are
+# spread over all tasks by their hashes. Both ways find the same windows.
+SHARD = 1 << 21
+CROWD = 1 << 21
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -121,11 +121,12 @@ def suffix_array(words: np.ndarray, left: np.ndarray, depth: int) -> np.ndarray:
     return order
 
 
-def common_prefixes(words: np.ndarray, left: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """Bytes that each sorted suffix shares with the one before it, within their texts.
+def common_prefixes(words: np.ndarray, left: np.ndarray, order: np.ndarray, enough: int) -> np.ndarray:
+    """Bytes that each sorted suffix shares with the one before it, within their texts; exact below ``enough``.
 
     Kasai's rule: where a place and its predecessor both move on by one byte,
-    they share one byte less. Only the other places are compared.
+    they share one byte less. Only the other places are compared, and one in
+    every ``enough``, so that twice as many bytes tell whether ``enough`` are shared.
     """
     size = len(words)
     before = np.full(size, -1)
@@ -135,9 +136,10 @@ def common_prefixes(words: np.ndarray, left: np.ndarray, order: np.ndarray) -> n
     moves_on[1:] = (before[1:] == before[:-1] + 1) & (before[:-1] >= 0) & (left[1:] < left[:-1])
     moves_on[1:] &= left[before[1:]] < left[before[:-1]]
     moves_on[1:] &= words[:-1] >> np.uint64(56) == words[before[:-1]] >> np.uint64(56)
+    moves_on[::enough] = False
     shared = np.zeros(size, np.int64)
     active = np.flatnonzero(~moves_on & (before >= 0))
-    most = np.minimum(left, left[before])
+    most = np.minimum(np.minimum(left, left[before]), 2 * enough)
     while len(active):
         a, b = active + shared[active], before[active] + shared[active]
         differ = words[a] ^ words[b]
@@ -164,7 +166,7 @@ def repeated_windows(texts: list[bytes], places: np.ndarray, window: int = WINDO
     owner = np.repeat(np.arange(len(texts)), lengths)
     left = ends[owner] - np.arange(size)
     order = suffix_array(words, left, window)
-    breaks = common_prefixes(words, left, order) < window
+    breaks = common_prefixes(words, left, order, window) < window
     source = (places[owner] + np.arange(size) - starts[owner])[order]
     runs = np.flatnonzero(breaks)
     several = np.minimum.reduceat(source, runs) < np.maximum.reduceat(source, runs)
@@ -233,8 +235,9 @@ def find_repeats(documents: DataFrame, window: int = WINDOW) -> tuple[DataFrame,
     )
 
     # One place of each of the other stretches is cut out and compared.
-    crowds = variants.groupBy("name").agg((F.count("*") > CROWD).alias("crowded"))
-    shards = max(1, variants.count() // SHARD)
+    size = F.sum(F.col("one.end") - F.col("one.start"))
+    crowds = variants.groupBy("name").agg((size > CROWD).alias("crowded"))
+    shards = (variants.agg(size).first()[0] or 0) // SHARD + 1
     wanted = (
         variants.join(crowds, "name")
         .select("one.doc_id", "one.start", "one.end", "name", "crowded")
@@ -274,14 +277,11 @@ def find_repeats(documents: DataFrame, window: int = WINDOW) -> tuple[DataFrame,
     ranges = "doc_id long, start int, end int"
     compared = cuts.where("not crowded").groupBy(shard).applyInPandas(compare, ranges)
     # Crowded names: every window by itself, so that no task holds them all.
-    each = cuts.where("crowded").select(
-        "doc_id", "start", "bytes", F.explode(F.sequence(F.lit(0), F.length("bytes") - window)).alias("offset")
-    )
-    windows = each.select(
-        "doc_id",
-        (F.col("start") + F.col("offset")).alias("start"),
-        F.md5(F.substring("bytes", F.col("offset") + 1, F.lit(window))).alias("digest"),
+    digests = F.transform(
+        F.sequence(F.lit(1), F.length("bytes") - window + 1), lambda at: F.md5(F.substring("bytes", at, F.lit(window)))
     )
+    each = cuts.where("crowded").select("doc_id", "start", F.posexplode(digests).alias("offset", "digest"))
+    windows = each.select("doc_id", (F.col("start") + F.col("offset")).alias("start"), "digest")
     place = F.struct("doc_id", "start")
     again = windows.groupBy("digest").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a <> b")
     spread = windows.join(again, "digest", "left_semi").select(

@@ -14,6 +14,7 @@ from churnscope.llm import (
     contamination,
     embeddings,
     fingerprints,
+    jobs,
     language,
     licenses,
     mixing,
@@ -323,3 +324,68 @@ def test_mix_takes_each_row_once_a_pass(spark):
     # One source fills the budget with a single full pass.
     assert sorted(((r.doc_id, r.text) for r in mix), key=str) == sorted(rows, key=str)
     assert {r.epoch for r in mix} == {0} and len({r.place for r in mix}) == 22
+
+
+def test_documents_without_known_language_stay(spark):
+    plain = documents(spark, ["an ordinary text", "noch ein Text", None])
+    assert corpus_pipeline.keep_known_languages(spark, plain, "").count() == 3
+    some = documents(spark, ["an ordinary text", "another one", "12", "34"], ["en", None, "en", None])
+    kept = corpus_pipeline.keep_known_languages(spark, some, "").collect()
+    assert sorted((r.doc_id, r.lang) for r in kept) == [(0, "en"), (1, "en"), (2, "en")]
+
+
+def test_very_long_numbers_are_no_addresses():
+    finder = personal_data.Finder()
+    assert finder.spans("0" * 5000 + ".1.1.1") == [("ip", 0, 5006)]
+    assert finder.spans("7" * 5000 + ".1.1.1") == []
+
+
+def test_long_uniform_and_repeated_rows(spark, tmp_path):
+    sizes = [60_000, 60_001, 300, 199]
+    rows = [(i, "=" * n) for i, n in enumerate(sizes)] + [(5, made_up(70, 90))] * 3 + [(6, made_up(71, 90)), (7, None)]
+    with_ids(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    got = sorted((r.doc_id, r.n_bytes, r.n_removed) for r in jobs.repeated_passages(spark, str(tmp_path)).collect())
+    whole = len(rows[4][1])
+    assert got == sorted(
+        [(0, 60_000, 60_000), (1, 60_001, 60_001), (2, 300, 300), (3, 199, 0), (7, 0, 0)]
+        + [(5, whole, whole)] * 3
+        + [(6, len(rows[7][1]), 0)]
+    )
+
+
+def test_crowded_names_find_the_same_windows(spark, monkeypatch):
+    shared = made_up(72, 60)
+    frame = documents(spark, [f"{made_up(80 + i, 20)} {shared} {made_up(90 + i, 20)}" for i in range(9)])
+    plain = sorted((r.doc_id, bytes(r.kept)) for r in substrings.remove_repeats(frame).collect())
+    monkeypatch.setattr(substrings, "CROWD", 0)
+    assert sorted((r.doc_id, bytes(r.kept)) for r in substrings.remove_repeats(frame).collect()) == plain
+    assert len(plain) == 9 and all(len(kept) < 300 for _, kept in plain)
+
+
+def test_sources_without_text_come_once(spark):
+    frame = documents(spark, [made_up(1, 20), None, ""], sources=["a", "b", "b"])
+    mix = mixing.plan_mix(frame).collect()
+    assert sorted((r.doc_id, r.epoch, r.weight) for r in mix) == [(0, 0, 1.0), (1, 0, 0.0), (2, 0, 0.0)]
+
+
+def test_long_lines_lead_in_quotations():
+    # Made-up mail.
+    assert quotations.parse(f"On {'a very long day ' * 40} Ann wrote:\n> hi\nyes")[0] == "yes"
+
+
+def test_without_ratings_grades_are_null(spark, tmp_path):
+    documents(spark, ["a", None]).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert [tuple(r)[1:] for r in jobs.quality_grades(spark, str(tmp_path)).collect()] == [(None,) * 4] * 2
+
+
+def test_vectors_with_a_common_direction_link(spark):
+    draw = np.random.default_rng(7)
+    base = draw.normal(size=(60, 64)) + 2.0
+    unit = base / np.linalg.norm(base, axis=1, keepdims=True)
+    aside = draw.normal(size=base.shape)
+    aside -= (aside * unit).sum(axis=1, keepdims=True) * unit
+    near = 0.96 * unit + 0.28 * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    rows = [(i, v.tolist()) for i, v in enumerate(np.vstack([unit, near]))]
+    got = embeddings.link_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert all(r.n_links == 1 and r.component_id == r.vec_id % 60 for r in got)
