@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from churnscope.operators import business, evaluation, explain, models, prep, profiling, quality, scoring, warehouse
-from churnscope.plans import training
-from churnscope.sources.tables import read_table, read_warehouse
+from churnscope.plans import training, tuning
+from churnscope.sources.tables import new_run_dir, read_table, read_warehouse, shared_dir
 
 
 def _t(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
@@ -188,8 +188,6 @@ def apply_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from churnscope.sources.tables import new_run_dir
-
     return scoring.check_batch(_requests(spark, tables_dir), f"{new_run_dir(spark, 'validate-requests')}/rejects")
 
 
@@ -391,7 +389,11 @@ def random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def boosted_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _test_scores(spark, tables_dir, "boosted_trees", models.FULL)
+    """Test rows scored by boosted trees that draw rows and slots once for each tree."""
+    found = _tuning(spark, tables_dir)
+    params = models.default_params("boosted_trees", models.FULL)
+    model = tuning.trained(spark, found.sample, [tuning.Fit("boosted_trees", params)], found.ledger)[0]
+    return model.score(found.test).select("customer_id", "churn_flag", "probability")
 
 
 def rbf_svm(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -405,58 +407,50 @@ def knn_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- comparison, tuning and the training workflow -----------------------------
 
 
-def _quick_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from pyspark import StorageLevel
+def _ledger(spark: SparkSession) -> str:
+    return f"{shared_dir(spark)}/finished-fits"
+
 
-    return _model_rows(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+def _tuning(spark: SparkSession, tables_dir: str) -> tuning.Tuning:
+    """Tuning over the split and folds that are stored with earlier scores."""
+    return tuning.Tuning(_model_rows(spark, tables_dir), _ledger(spark))
 
 
-def _board(spark: SparkSession, tables_dir: str):
-    rows = _quick_rows(spark, tables_dir)
-    return rows, training.leaderboard(rows, models.FULL)
+def _own_tuning(spark: SparkSession, tables_dir: str) -> tuning.Tuning:
+    """Tuning over the library's own split and folds."""
+    return tuning.Tuning(tuning.workflow_rows(_wide(spark, tables_dir)), _ledger(spark))
 
 
 def cross_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, board = _board(spark, tables_dir)
-    return training.cross_validate_frame(spark, board)
+    found = _tuning(spark, tables_dir)
+    rows = [(name, len(found.folds), *means.values()) for name, means in found.cross_validated().items()]
+    metrics = ", ".join(f"cv_{m} double" for m in ("roc_auc", "recall", "precision", "f1"))
+    return spark.createDataFrame(rows, f"model_name string, folds int, {metrics}")
 
 
 def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, board = _board(spark, tables_dir)
-    return training.compare_models_frame(spark, board)
+    return tuning.leaderboard(_tuning(spark, tables_dir))
 
 
 def random_search(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows, board = _board(spark, tables_dir)
-    trials = training.search(rows, training.tuned_pair(board), models.FULL)
-    return training.trials_frame(spark, trials)
+    trials = [t | {"params": models.params_text(t["params"])} for t in _tuning(spark, tables_dir).trials()]
+    return spark.createDataFrame(trials, "model_name string, trial int, params string, cv_roc_auc double, best boolean")
 
 
 def select_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows, board = _board(spark, tables_dir)
-    trials = training.search(rows, training.tuned_pair(board), models.FULL)
-    w = training.choose(board, trials)
-    return spark.createDataFrame(
-        [(w["model_name"], w["tuned_cv_roc_auc"], w["params"])],
-        "model_name string, tuned_cv_roc_auc double, params string",
-    )
+    chosen = _tuning(spark, tables_dir).choice()
+    row = (chosen["model_name"], chosen["cv_roc_auc"], models.params_text(chosen["params"]))
+    return spark.createDataFrame([row], "model_name string, tuned_cv_roc_auc double, params string")
 
 
 def out_of_fold_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows, board = _board(spark, tables_dir)
-    trials = training.search(rows, training.tuned_pair(board), models.FULL)
-    w = training.choose(board, trials)
-    return training.out_of_fold(rows, w["model_name"], w["_params"], models.FULL).select(
-        "customer_id", "churn_flag", "fold", "probability"
-    )
+    return _tuning(spark, tables_dir).out_of_fold().drop("monthly_charges")
 
 
 def compare_imbalance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = _quick_rows(spark, tables_dir)
-    return spark.createDataFrame(
-        training.compare_imbalance(rows, models.FULL),
-        "strategy string, cv_roc_auc double, cv_recall double, cv_f1 double",
-    )
+    found = _tuning(spark, tables_dir).imbalance()
+    rows = [(name, m["roc_auc"], m["recall"], m["f1"]) for name, m in found.items()]
+    return spark.createDataFrame(rows, "strategy string, cv_roc_auc double, cv_recall double, cv_f1 double")
 
 
 def smote_oversample(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -467,11 +461,25 @@ def smote_oversample(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_churn_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from churnscope.sources.tables import new_run_dir
+    return tuning.train_churn_model(_own_tuning(spark, tables_dir), new_run_dir(spark, "churn-model"))
+
+
+def model_card(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Settings, threshold and expected value of the trained model, as stored with it."""
+    folder = new_run_dir(spark, "churn-model")
+    tuning.train_churn_model(_own_tuning(spark, tables_dir), folder)
+    return spark.read.parquet(f"{folder}/card")
+
+
+def candidate_bundles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tuning.candidate_bundles(_own_tuning(spark, tables_dir), new_run_dir(spark, "candidates"))
+
 
-    rows = training.workflow_rows(_wide(spark, tables_dir))
-    out = new_run_dir(spark, "train-churn-model")
-    return training.train_churn_model(rows, models.FULL, out)
+def score_book_trained(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train and save a model, then score the book with the saved one at the threshold on its card."""
+    folder = new_run_dir(spark, "churn-model")
+    tuning.train_churn_model(_own_tuning(spark, tables_dir), folder)
+    return tuning.score_book(spark, _wide(spark, tables_dir), folder, new_run_dir(spark, "book"))
 
 
 # --- jobs that write their results --------------------------------------------
@@ -479,7 +487,7 @@ def train_churn_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     from churnscope.plans import load
-    from churnscope.sources.tables import new_run_dir, table_path
+    from churnscope.sources.tables import table_path
 
     extract = warehouse.read_extract(spark, table_path(tables_dir, "subscriber_extract"))
     return load.load_warehouse(spark, extract, new_run_dir(spark, "warehouse"))
@@ -489,7 +497,6 @@ def cascade_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
     from pyspark.sql import functions as F
 
     from churnscope.plans import load
-    from churnscope.sources.tables import new_run_dir
 
     tables = read_warehouse(spark, tables_dir)
     ids = tables["customers"].where(F.col("tenure") < 0).select("customer_id")
@@ -498,21 +505,18 @@ def cascade_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def business_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     from churnscope.plans import reports
-    from churnscope.sources.tables import new_run_dir
 
     return reports.business_report(spark, tables_dir, new_run_dir(spark, "business-report"))
 
 
 def eda_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     from churnscope.plans import reports
-    from churnscope.sources.tables import new_run_dir
 
     return reports.eda_report(spark, tables_dir, new_run_dir(spark, "eda-report"))
 
 
 def score_book(spark: SparkSession, tables_dir: str) -> DataFrame:
     from churnscope.plans import book
-    from churnscope.sources.tables import new_run_dir
 
     return book.run_score_book(spark, _wide(spark, tables_dir), _linear(spark, tables_dir), new_run_dir(spark, "score-book"))
 
@@ -520,7 +524,6 @@ def score_book(spark: SparkSession, tables_dir: str) -> DataFrame:
 def explain_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     import os
 
-    from churnscope.sources.tables import new_run_dir
 
     wide, model = _wide(spark, tables_dir), _linear(spark, tables_dir)
     out = new_run_dir(spark, "explain-report")
@@ -539,20 +542,18 @@ def explain_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_training_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     from churnscope.plans import training as plan
-    from churnscope.sources.tables import new_run_dir
 
     return plan.build_training_sets(spark, _wide(spark, tables_dir), new_run_dir(spark, "training-sets"))
 
 
 def model_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
     from churnscope.plans import training as plan
-    from churnscope.sources.tables import new_run_dir
 
     return plan.model_bundle(spark, _wide(spark, tables_dir), new_run_dir(spark, "model-bundle"))
 
 
 def score_request_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from churnscope.sources.tables import new_run_dir, table_path
+    from churnscope.sources.tables import table_path
     from churnscope.streaming import requests
 
     return requests.score_request_stream(
@@ -560,21 +561,31 @@ def score_request_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _explained(spark: SparkSession, tables_dir: str, name: str, params: dict) -> DataFrame:
+    """Every customer_360 row with the attributions and the probability of a tree model."""
+    found = _tuning(spark, tables_dir)
+    model = tuning.trained(spark, found.sample, [tuning.Fit(name, params)], found.ledger)[0]
+    matrix = model.pre.transform(engineer_features(spark, tables_dir), vector_col=None).select("customer_id", "features")
+    # Explaining costs far more than moving rows, so every core gets its share.
+    spread = matrix.repartition(spark.sparkContext.defaultParallelism)
+    return model.explain(model.outputs(spread))
+
+
 def tree_attributions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Exact Shapley values of a fitted forest for every customer_360 row."""
-    from pyspark.sql import functions as F
+    """Exact Shapley values of the shipped forest for every customer_360 row."""
+    found = _explained(spark, tables_dir, "random_forest", models.SHIPPED_FOREST_PARAMS)
+    return found.select("customer_id", "base_value", "attributions")
 
-    from churnscope.operators import treeshap
-    from churnscope.sources.tables import new_run_dir
 
-    rows = _model_rows(spark, tables_dir)
-    params = dict(models.SHIPPED_FOREST_PARAMS)
-    fitted = models.fit("random_forest", rows.where(F.col("split") == "train"), params, models.FULL)
-    path = new_run_dir(spark, "forest") + "/estimator"
-    fitted.model.write().overwrite().save(path)
-    forest = treeshap.forest_from_model(spark, path)
-    matrix = fitted.pre.transform(engineer_features(spark, tables_dir), vector_col=None)
-    return treeshap.tree_attributions(matrix, forest)
+def boosted_attributions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact Shapley values of the boosted trees' log-odds for every customer_360 row."""
+    from pyspark.sql import functions as F
+
+    found = _explained(spark, tables_dir, "boosted_trees", models.default_params("boosted_trees", models.FULL))
+    p = F.col("probability")
+    return found.select(
+        "customer_id", "base_value", "attributions", F.log(p / (1 - p)).alias("log_odds"), p.alias("churn_probability")
+    )
 
 
 def kernel_attributions(spark: SparkSession, tables_dir: str) -> DataFrame:

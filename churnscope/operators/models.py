@@ -23,13 +23,11 @@ import itertools
 import json
 import math
 import random
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from typing import Any
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.ml.classification import GBTClassifier, LinearSVC, LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
@@ -37,7 +35,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnscope.functions.features import engineer_features
-from churnscope.functions.rounding import round_half_up
 from churnscope.operators import evaluation
 from churnscope.operators.prep import SEED, Preprocessor, weight_column
 
@@ -288,69 +285,7 @@ def _score_svm(f: Fitted, matrix: DataFrame) -> DataFrame:
     return out.withColumn("probability", p).drop("vec", "rvec", "rawPrediction", "prediction", "features")
 
 
-# --- cross-validation, comparison, tuning ---------------------------------------
-
-
-def _pool(s: Settings) -> ThreadPoolExecutor:
-    return ThreadPoolExecutor(max_workers=max(1, s.parallelism))
-
-
-def fold_scores(name: str, rows: DataFrame, params: dict[str, Any] | None = None, s: Settings = FULL,
-                fold_col: str = "fold") -> DataFrame:
-    """Out-of-fold probabilities of every training row: fold f scored by a fit on the others."""
-    folds = sorted(r[0] for r in rows.select(fold_col).distinct().collect() if r[0] is not None)
-
-    def one(f: int) -> DataFrame:
-        inner = rows.where(F.col(fold_col) != f)
-        model = fit(name, inner, params, s, fold_col=fold_col)
-        held = rows.where(F.col(fold_col) == f)
-        return model.score(held).select(KEY, LABEL, fold_col, "monthly_charges", "probability")
-
-    with _pool(s) as pool:
-        parts = list(pool.map(one, folds))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def fold_metrics(scored: DataFrame, fold_col: str = "fold") -> dict[str, float]:
-    """Means over folds of ROC-AUC, recall, precision and F1 at 0.5, 4 places."""
-    by_fold = scored.withColumn("run_id", F.col(fold_col).cast("string"))
-    auc = evaluation.roc_auc(by_fold).select("run_id", "roc_auc")
-    counts = by_fold.groupBy("run_id").agg(
-        F.count_if((F.col("probability") >= 0.5) & (F.col(LABEL) == 1)).alias("tp"),
-        F.count_if((F.col("probability") >= 0.5) & (F.col(LABEL) == 0)).alias("fp"),
-        F.count_if((F.col("probability") < 0.5) & (F.col(LABEL) == 1)).alias("fn"),
-    )
-    joined = auc.join(counts, "run_id")
-    tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
-    row = joined.agg(
-        F.avg("roc_auc").alias("auc"),
-        F.avg(F.when(tp + fn > 0, tp / (tp + fn)).otherwise(0.0)).alias("recall"),
-        F.avg(F.when(tp + fp > 0, tp / (tp + fp)).otherwise(0.0)).alias("precision"),
-        F.avg(F.when(tp > 0, 2 * tp / (2 * tp + fp + fn)).otherwise(0.0)).alias("f1"),
-        F.count(F.lit(1)).alias("folds"),
-    ).collect()[0]
-    return {k: (round(row[k], 4) if row[k] is not None else None) for k in ("auc", "recall", "precision", "f1")} | {
-        "folds": row["folds"]
-    }
-
-
-def cross_validate(rows: DataFrame, names: tuple[str, ...] = CANDIDATES, s: Settings = FULL) -> DataFrame:
-    """Five-fold metrics of each candidate on the training rows."""
-    train = rows.where(F.col("split") == "train")
-    out = []
-    for name in names:
-        scored = fold_scores(name, train, None, s)
-        m = fold_metrics(scored)
-        scored.unpersist()
-        out.append((name, int(m["folds"]), m["auc"], m["recall"], m["precision"], m["f1"]))
-    spark = rows.sparkSession
-    return spark.createDataFrame(
-        out,
-        "model_name string, folds int, cv_roc_auc double, cv_recall double, cv_precision double, cv_f1 double",
-    )
+# --- evaluation ------------------------------------------------------------------
 
 
 def test_metrics(model: Fitted, test: DataFrame) -> dict[str, float]:
@@ -366,34 +301,3 @@ def test_metrics(model: Fitted, test: DataFrame) -> dict[str, float]:
         "test_recall": m["recall"],
         "test_f1": m["f1"],
     }
-
-
-def random_search(name: str, train: DataFrame, s: Settings = FULL, seed: int = SEED) -> list[dict[str, Any]]:
-    """Trials of ``s.trials`` sampled settings, each scored by cross-validated ROC-AUC."""
-    settings = sample_grid(name, s.trials, seed)
-
-    def one(params: dict[str, Any]) -> float | None:
-        scored = fold_scores(name, train, params, s)
-        m = fold_metrics(scored)
-        scored.unpersist()
-        return m["auc"]
-
-    # Trials are independent Spark jobs; submitting them together keeps the executors busy.
-    with _pool(s) as pool:
-        aucs = list(pool.map(one, settings))
-    trials = [
-        {"model_name": name, "trial": i, "params": params_text(p), "cv_roc_auc": auc, "_params": p}
-        for i, (p, auc) in enumerate(zip(settings, aucs))
-    ]
-    best = max(range(len(trials)), key=lambda i: (trials[i]["cv_roc_auc"] or -1.0, -i))
-    for i, t in enumerate(trials):
-        t["best"] = i == best
-    return trials
-
-
-def probability_frame(scored: DataFrame) -> DataFrame:
-    return scored.select(KEY, LABEL, F.col("probability").cast("double"))
-
-
-def rounded(c: str, places: int = 4) -> Any:
-    return round_half_up(c, places)

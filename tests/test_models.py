@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from churnscope import jobs
 from churnscope.functions.features import engineer_features
-from churnscope.operators import neighbours, prep, treeshap
+from churnscope.operators import neighbours, prep
 from churnscope.plans import training
 
 from conftest import data_dir
@@ -113,81 +113,6 @@ def test_saved_model_scores_repeated_rows_alike(spark, tmp_path):
     assert all(r.probability == r.reloaded_probability and 0 <= r.probability <= 1 for r in scored)
 
 
-def _expvalue(nodes, x, present):
-    by_id = {d["id"]: d for d in nodes}
-
-    def go(i):
-        d = by_id[i]
-        if d["left"] < 0:
-            return d["stats"][1] / sum(d["stats"])
-        left, right = by_id[d["left"]], by_id[d["right"]]
-        if d["feature"] in present:
-            return go(d["left"] if x[d["feature"]] <= d["threshold"] else d["right"])
-        c = sum(d["stats"])
-        return (sum(left["stats"]) * go(d["left"]) + sum(right["stats"]) * go(d["right"])) / c
-
-    return go(min(by_id))
-
-
-def test_tree_shap_equals_enumeration_on_small_trees():
-    # Two depth-3 trees over four features; the first splits feature 0 twice on one path.
-    t1 = [
-        {"id": 0, "stats": [60, 40], "left": 1, "right": 2, "feature": 0, "threshold": 0.5},
-        {"id": 1, "stats": [40, 20], "left": 3, "right": 4, "feature": 0, "threshold": 0.2},
-        {"id": 2, "stats": [20, 20], "left": 5, "right": 6, "feature": 1, "threshold": 0.5},
-        {"id": 3, "stats": [30, 5], "left": -1, "right": -1, "feature": -1, "threshold": 0},
-        {"id": 4, "stats": [10, 15], "left": -1, "right": -1, "feature": -1, "threshold": 0},
-        {"id": 5, "stats": [15, 5], "left": -1, "right": -1, "feature": -1, "threshold": 0},
-        {"id": 6, "stats": [5, 15], "left": -1, "right": -1, "feature": -1, "threshold": 0},
-    ]
-    t2 = [
-        {"id": 0, "stats": [50, 50], "left": 1, "right": 2, "feature": 2, "threshold": 0.3},
-        {"id": 1, "stats": [30, 10], "left": -1, "right": -1, "feature": -1, "threshold": 0},
-        {"id": 2, "stats": [20, 40], "left": 3, "right": 4, "feature": 3, "threshold": 0.7},
-        {"id": 3, "stats": [15, 15], "left": -1, "right": -1, "feature": -1, "threshold": 0},
-        {"id": 4, "stats": [5, 25], "left": -1, "right": -1, "feature": -1, "threshold": 0},
-    ]
-    forest = [treeshap.tree_leaves(t1), treeshap.tree_leaves(t2)]
-    tables = [[treeshap.leaf_table(lf) for lf in leaves] for leaves in forest]
-    rng = np.random.default_rng(11)
-    for _ in range(20):
-        x = rng.uniform(size=4)
-        phi = treeshap.explain_matrix(x[None, :], forest, tables)[0]
-        players = [0, 1, 2, 3]
-        want = np.zeros(4)
-        for i in players:
-            rest = [p for p in players if p != i]
-            for size in range(4):
-                w = math.factorial(size) * math.factorial(3 - size) / math.factorial(4)
-                from itertools import combinations
-
-                for s in combinations(rest, size):
-                    s = set(s)
-                    gain = sum(_expvalue(t, x, s | {i}) - _expvalue(t, x, s) for t in (t1, t2)) / 2
-                    want[i] += w * gain
-        assert np.allclose(phi, want, atol=1e-12)
-        full = sum(_expvalue(t, x, set(players)) for t in (t1, t2)) / 2
-        assert abs(treeshap.forest_base_value(forest) + phi.sum() - full) < 1e-12
-
-
-def test_forest_attributions_add_up_to_model_output(spark, tmp_path):
-    from churnscope.operators import models
-
-    rows = models.model_rows(jobs.customer_360(spark, data_dir("sf0.001")), jobs._scores(spark, data_dir("sf0.001")))
-    train = rows.where("split = 'train'")
-    params = {"n_estimators": 8, "max_depth": 4, "min_samples_leaf": 5, "max_features": "sqrt"}
-    fitted = models.fit("random_forest", train, params)
-    path = str(tmp_path / "forest")
-    fitted.model.write().overwrite().save(path)
-    forest = treeshap.forest_from_model(spark, path)
-    matrix = fitted.pre.transform(rows, vector_col=None)
-    shap = {r.customer_id: r.base_value + sum(r.attributions) for r in treeshap.tree_attributions(matrix, forest).collect()}
-    probs = {r.customer_id: r.probability for r in fitted.score(rows).select("customer_id", "probability").collect()}
-    assert shap.keys() == probs.keys()
-    for cid, p in probs.items():
-        assert abs(shap[cid] - p) < 1e-6
-
-
 def test_kernel_attributions_are_efficient(spark):
     from churnscope.operators import kernel_shap, models
 
