@@ -649,3 +649,65 @@ def normalize_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
         for name, t in warehouse.normalize_tables(passing).items()
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+# --- updates, rejects and checks of running models ----------------------------------
+
+
+def merge_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The warehouse after the extract was merged into it, with what happened to each row."""
+    from churnscope.plans import load
+
+    return load.merge_extract(
+        spark, read_warehouse(spark, tables_dir), _extract(spark, tables_dir), new_run_dir(spark, "merged-warehouse")
+    )
+
+
+def load_warehouse_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extract rows that the load holds back, as sent, with the rules they break."""
+    from churnscope.plans import load
+
+    folder = new_run_dir(spark, "warehouse")
+    load.load_warehouse(spark, _extract(spark, tables_dir), folder)
+    return spark.read.parquet(f"{folder}/quarantine")
+
+
+def score_book_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Book rows that nightly scoring rejects, as stored, with every error."""
+    from churnscope.plans import book
+
+    folder = new_run_dir(spark, "score-book")
+    book.run_score_book(spark, _wide(spark, tables_dir), _linear(spark, tables_dir), folder)
+    return spark.read.parquet(f"{folder}/rejects")
+
+
+def request_stream_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invalid scoring requests, as received, that the request stream set aside."""
+    from churnscope.sources.tables import table_path
+    from churnscope.streaming import requests
+
+    folder = new_run_dir(spark, "request-stream")
+    requests.score_request_stream(spark, table_path(tables_dir, "scoring_requests"), _linear(spark, tables_dir), folder)
+    return requests.read_rejects(spark, f"{folder}/out").drop("batch")
+
+
+def current_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest prediction of every customer that sent a valid request."""
+    from churnscope.sources.tables import table_path
+    from churnscope.streaming import current_risk as stream
+
+    source = table_path(tables_dir, "scoring_requests")
+    return stream.current_risk(spark, source, _linear(spark, tables_dir), new_run_dir(spark, "current-risk"))
+
+
+def holdout_experiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flagged subscribers, divided into those to contact and a holdout; the arms are stored."""
+    from churnscope.plans import experiment
+
+    folder = f"{new_run_dir(spark, 'holdout')}/arms"
+    experiment.assign_arms(score_book(spark, tables_dir)).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def calibration_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return evaluation.calibration_curve(_scores(spark, tables_dir))

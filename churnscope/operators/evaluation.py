@@ -331,6 +331,17 @@ def compare_operating_points(
     )
 
 
+def calibration_curve(scores: DataFrame, bins: int = 10, by: str = RUN) -> DataFrame:
+    """Mean probability and observed churn rate in equal bins of probability; a boundary belongs to the upper bin."""
+    p = F.col(SCORE)
+    guess = F.floor(p * bins)
+    # The product may round up to a boundary that the score does not reach.
+    found = F.least(F.when(p < guess / bins, guess - 1).otherwise(guess), F.lit(bins - 1)).cast("int")
+    return scores.groupBy(by, found.alias("bin")).agg(
+        F.count("*").alias("scored"), F.avg(p).alias("mean_probability"), F.avg(LABEL).alias("churn_rate")
+    )
+
+
 def project_book_value(
     scores: DataFrame,
     book_size: int = 500_000,
@@ -465,3 +476,9 @@ WITH curve AS ({THRESHOLD_CURVE_SQL}), ranked AS (
 )
 SELECT run_id, threshold, flagged, expected_profit, recall, precision FROM ranked WHERE rn = 1
 """
+
+CALIBRATION_CURVE_SQL = """
+SELECT run_id, CAST(least(floor(CAST(probability AS DECIMAL(18, 9)) * 10), 9) AS INTEGER) AS bin, count(*) AS scored,
+       avg(probability) AS mean_probability, avg(churn_flag) AS churn_rate
+FROM model_scores GROUP BY ALL
+"""

@@ -113,7 +113,10 @@ def derive_label(churn: Column) -> Column:
 
 
 def typed_extract(extract: DataFrame) -> DataFrame:
-    """Rename, coerce numeric text and add ``churn_flag``; other text is kept as sent."""
+    """Rename, coerce numeric text and add ``churn_flag``; other text is kept as sent.
+
+    A column ``sent``, which may hold the row as it came, is kept.
+    """
     renamed = rename_columns(extract)
     return renamed.select(
         *[
@@ -126,11 +129,12 @@ def typed_extract(extract: DataFrame) -> DataFrame:
             if c != "churn_flag"
         ],
         derive_label(F.col("churn")).alias("churn_flag"),
+        *[c for c in renamed.columns if c == "sent"],
     )
 
 
 def load_rule_errors(typed: DataFrame) -> DataFrame:
-    """Add ``errors``: every schema rule the row breaks, in a fixed order.
+    """Add ``errors``: every schema rule the row breaks, uniqueness first and then by column.
 
     A ``customer_id`` on two or more extract rows fails all of them. Rows
     are counted per id with a partial (map-side) aggregate joined back on
@@ -139,17 +143,14 @@ def load_rule_errors(typed: DataFrame) -> DataFrame:
     """
     copies = typed.groupBy(KEY).agg(F.count(F.lit(1)).alias("_copies"))
     typed = typed.join(copies, typed[KEY].eqNullSafe(copies[KEY]), "left").drop(copies[KEY])
-    checks: list[Column] = [
-        F.when(F.col(KEY).isNull(), F.lit("customer_id_not_null")),
-        F.when(F.col("_copies") > 1, F.lit("customer_id_unique")),
-    ]
-    for c in WIDE_COLUMNS[1:]:
+    checks: list[Column] = [F.when(F.col("_copies") > 1, F.lit("customer_id_unique"))]
+    for c in WIDE_COLUMNS:
         if c != "total_charges":
             checks.append(F.when(F.col(c).isNull(), F.lit(f"{c}_not_null")))
-    for c, values in ALLOWED_VALUES.items():
-        checks.append(F.when(~F.col(c).isin(list(values)), F.lit(f"{c}_allowed")))
-    for c in NON_NEGATIVE:
-        checks.append(F.when(F.col(c) < 0, F.lit(f"{c}_non_negative")))
+        if c in ALLOWED_VALUES:
+            checks.append(F.when(~F.col(c).isin(list(ALLOWED_VALUES[c])), F.lit(f"{c}_allowed")))
+        if c in NON_NEGATIVE:
+            checks.append(F.when(F.col(c) < 0, F.lit(f"{c}_non_negative")))
     return typed.withColumn("errors", F.array_compact(F.array(*checks))).drop("_copies")
 
 

@@ -1,11 +1,9 @@
 """Score logged scoring requests as a stream, exactly once per request.
 
 The request log is read with the file source in arrival order. A request
-delivered twice is dropped by ``dropDuplicatesWithinWatermark`` on
-``request_id``: copies carry the same arrival time and come within
-minutes of the original, so a watermark on ``received_at`` bounds the
-deduplication state without ever dropping a first delivery (the log is in
-arrival order). Each micro-batch is defaulted, validated and scored by
+delivered twice is dropped by its ``request_id``. Requests may come days late
+and their copies later still, so every id seen is kept for good: the state
+grows with the number of requests, on disk and not in memory. Each micro-batch is defaulted, validated and scored by
 the same path as the nightly book job, then written with ``foreachBatch``
 into folders keyed by batch id: a batch replayed after a restart
 overwrites its own folder, so the appended table holds every request
@@ -19,6 +17,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from churnscope.operators import scoring
 from churnscope.operators.explain import LinearModel
@@ -43,9 +42,10 @@ STREAM_COLUMNS = (
 
 def _batch_writer(model: LinearModel, out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        defaulted = scoring.apply_defaults(batch, keep=("request_id", "customer_id", "received_at"))
+        received = batch.withColumn("received", F.struct(*scoring.REQUEST_FIELDS))
+        defaulted = scoring.apply_defaults(received, keep=("request_id", "customer_id", "received_at", "received"))
         checked = scoring.with_validation(defaulted).persist()
-        rejects = checked.where(~F.col("valid")).select("request_id", "customer_id", "received_at", "errors")
+        rejects = checked.where(~F.col("valid")).select("request_id", "customer_id", "received_at", "received.*", "errors")
         valid = checked.where(F.col("valid")).drop("errors", "valid")
         scored = score_valid_requests(valid, model, ("request_id", "customer_id", "received_at"))
         scored.select(*STREAM_COLUMNS).write.mode("overwrite").parquet(
@@ -68,6 +68,12 @@ def start_request_stream(
     available_now: bool = True,
 ):
     """Start the scoring stream over request files under ``source``; returns the StreamingQuery."""
+    stream = distinct_requests(spark, source, schema, files_per_trigger)
+    return start_query(stream.writeStream.foreachBatch(_batch_writer(model, out_dir)), spark, checkpoint, available_now)
+
+
+def distinct_requests(spark: SparkSession, source: str, schema, files_per_trigger: int | None = None) -> DataFrame:
+    """The request log under ``source`` as a stream that holds each request once."""
     reader = spark.readStream.schema(schema)
     if os.path.isfile(source):
         # A single-file log: watch its folder, admitting only that file name.
@@ -75,13 +81,20 @@ def start_request_stream(
         source = os.path.dirname(source)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    # Requests may arrive days late and copies later still, so the ids seen are kept for
-    # good; RocksDB holds them on disk and in the checkpoint instead of in memory.
-    spark.conf.set(STATE_STORE, ROCKSDB)
-    stream = reader.parquet(source).dropDuplicates(["request_id"])
-    writer = stream.writeStream.foreachBatch(_batch_writer(model, out_dir)).option("checkpointLocation", checkpoint)
+    return reader.parquet(source).dropDuplicates(["request_id"])
+
+
+def start_query(writer: DataStreamWriter, spark: SparkSession, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start a query that keeps its state in RocksDB, on disk and in the checkpoint instead of in memory."""
+    writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
-    return writer.start()
+    # A query takes the setting along when it starts; the session gets its own back.
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(STATE_STORE, before)
 
 
 def read_predictions(spark: SparkSession, out_dir: str) -> DataFrame:
