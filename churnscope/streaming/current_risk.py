@@ -53,12 +53,16 @@ def start_current_risk(
     """Start the stream over request files under ``source``; returns the StreamingQuery."""
 
     def write(changed: DataFrame, batch_id: int) -> None:
-        # Kept for the time of the batch, so that the state is updated apart from the scoring.
-        changed = changed.persist()
-        scored = score_valid_requests(changed, model, ("customer_id", "request_id", "submitted_at", "requests"))
+        # Written first, so that the state is updated apart from the scoring.
+        newest = f"{newest_dir}/batch={batch_id}"
+        changed.write.mode("overwrite").parquet(newest)
+        session = changed.sparkSession
+        scored = score_valid_requests(
+            session.read.parquet(newest), model, ("customer_id", "request_id", "submitted_at", "requests")
+        )
         scored.select(*COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
-        changed.unpersist()
 
+    newest_dir = f"{checkpoint}-newest"
     stream = newest_requests(distinct_requests(spark, source, schema, files_per_trigger))
     return start_query(stream.writeStream.outputMode("update").foreachBatch(write), spark, checkpoint, available_now)
 

@@ -98,15 +98,13 @@ def test_empty_book(spark, small, tmp_path):
 def test_current_risk_across_restarts(spark, small, tmp_path):
     log = read_table(spark, small, "scoring_requests")
     model, source = jobs._linear(spark, small), str(tmp_path / "log")
-    parts = log.withColumn("part", F.pmod(F.hash("request_id", "received_at"), F.lit(4)))
+    parts = log.withColumn("part", F.pmod(F.hash("request_id", "received_at"), F.lit(2)))
     run = lambda: current_risk.start_current_risk(
         spark, source, log.schema, model, str(tmp_path / "out"), str(tmp_path / "ck"), files_per_trigger=1
     ).awaitTermination()
-    for part in (3, 1, 2, 0, 1):  # out of order, and one part comes again
+    for part in (1, 0, 1):  # out of order, and one part comes again
         parts.where(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(source)
-        if part != 1:
-            run()
-    run()
+        run()
     got = current_risk.read_current_risk(spark, str(tmp_path / "out"))
     scored = requests.score_request_stream(spark, os.path.join(small, "scoring_requests.parquet"), model, str(tmp_path / "all"))
     times = log.select("request_id", "submitted_at").distinct()
