@@ -37,12 +37,12 @@ def checked_extract(extract: DataFrame) -> DataFrame:
 
 def check_and_quarantine(spark: SparkSession, extract: DataFrame, out_dir: str, strict: bool = False) -> DataFrame:
     """Write checked rows once, and failing ones with their ``broken_rules`` to a quarantine table; return the passing."""
+    if strict and not checked_extract(extract).where(F.size("errors") > 0).isEmpty():
+        raise LoadRejected("extract rows break the schema rules; nothing was written")
     path = os.path.join(out_dir, "checked")
     checked_extract(extract).write.mode("overwrite").parquet(path)
     checked = spark.read.parquet(path)
     failing = checked.where(F.size("errors") > 0)
-    if strict and not failing.isEmpty():
-        raise LoadRejected("extract rows break the schema rules; no table was written")
     failing.select("sent.*", F.col("errors").alias("broken_rules")).write.mode("overwrite").parquet(
         os.path.join(out_dir, "quarantine")
     )
