@@ -31,9 +31,8 @@ BATCH_CHARS = 1 << 20
 
 # Letters, and punctuation after them, which tokenizers take apart.
 LETTERS = re.compile(r"([a-zß-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
-BEYOND_LATIN = re.compile(r"[^\x00-ÿ]")
 # Parts words for Python, but not for tokenizers.
-SEPARATORS = re.compile(r"[\x1c-\x1f]")
+SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 
 class WordEncoder:
@@ -71,7 +70,7 @@ class WordEncoder:
         self.known.update({word: raw[a:b] for word, a, b in zip(new, [0, *ends], ends)})
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [[text] if SEPARATORS.search(text) else _lower(text).split() for text in texts]
+        split = [[text] if any(s in text for s in SEPARATORS) else _lower(text).split() for text in texts]
         words = set().union(*split)
         if len(self.known) + len(words) > MEMORY:
             self.known = {"": b""}
@@ -90,7 +89,11 @@ class WordEncoder:
 
 def _lower(text: str) -> str:
     """Lower case of texts where it depends on no neighbouring letter and turns no word into a special token."""
-    return text if BEYOND_LATIN.search(text) or "<|" in text else text.lower()
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return text
+    return text if "<|" in text else text.lower()
 
 
 def tokenize(documents: DataFrame, tokenizer_file: str, window: int = 2048) -> DataFrame:
