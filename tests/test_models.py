@@ -125,3 +125,11 @@ def test_kernel_attributions_are_efficient(spark):
     probs = {r.customer_id: r.probability for r in fitted.score(rows.orderBy("customer_id").limit(40)).collect()}
     for r in out.collect():
         assert abs(r.base_value + sum(r.attributions) - probs[r.customer_id]) < 1e-9
+
+
+@pytest.mark.parametrize("few", [2, 3])
+def test_smote_works_with_few_churners(spark, few):
+    rows = [(f"c{i}", 1, [float(i), 0.0]) for i in range(few)] + [(f"d{i}", 0, [float(i), 9.0]) for i in range(8)]
+    matrix = spark.createDataFrame(rows, "customer_id string, churn_flag int, features array<double>")
+    counts = training.smote(matrix).groupBy("churn_flag").count().collect()
+    assert {r.churn_flag: r["count"] for r in counts} == {0: 8, 1: 8}
