@@ -11,6 +11,7 @@ functions on each row.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -30,6 +31,8 @@ from churnscope.functions.rounding import round_half_up
 
 # Largest model accepted as literal expressions.
 MAX_SLOTS = 4096
+
+
 @dataclass(frozen=True)
 class Slot:
     index: int
@@ -152,58 +155,40 @@ def with_reasons(scored: DataFrame, model: LinearModel, top_n: int = 3) -> DataF
     Active factors are walked by |impact| (ties by slot), keeping only the
     first factor of each concept whatever its sign; up to ``top_n`` of each
     sign are kept, in walk order. A zero impact takes its concept but joins
-    neither list. The walk is two natural-order sorts of structs and one
-    linear filter: sorted by (concept, -|impact|, slot) the strongest factor
-    of a concept is the first of its run, and the survivors are re-sorted by
-    (-|impact|, slot).
+    neither list. Which slots belong to a concept is known from the model, so
+    the first factor of a concept is the least of a few (-|impact|, slot)
+    pairs, and only one pair per concept is sorted.
     """
-
-    def keyed_by_concept(f: Column) -> Column:
-        return F.struct(
-            f["concept"].alias("concept"),
-            (-F.abs(f["raw_impact"])).alias("strength"),
-            f["slot_index"].alias("slot_index"),
-            f["feature"].alias("feature"),
-            f["label"].alias("label"),
-            f["raw_impact"].alias("raw_impact"),
-            f["value"].alias("value"),
-            f["value_text"].alias("value_text"),
-        )
-
-    by_concept = F.array_sort(F.transform(active_factor_array(model), keyed_by_concept))
-    staged = scored.withColumn("_by_concept", by_concept)
-    runs = F.col("_by_concept")
-    strongest = F.filter(
-        runs, lambda f, i: (i == 0) | (f["concept"] != F.element_at(runs, F.greatest(i, F.lit(1)))["concept"])
+    by_concept: dict[str, list[Column]] = {}
+    for at, slot in enumerate(model.slots):
+        pair = F.struct((-F.abs(F.col("attributions")[at])).alias("strength"), F.lit(at).alias("at"))
+        by_concept.setdefault(slot_concept(slot.name), []).append(F.when(model.active(slot), pair))
+    strongest = [F.least(*pairs) if len(pairs) > 1 else pairs[0] for pairs in by_concept.values()]
+    numbers = [F.lit(None).cast("double") if s.indicator else F.col(s.name).cast("double") for s in model.slots]
+    staged = scored.withColumn("_kept", F.array_sort(F.array_compact(F.array(*strongest)))).withColumn(
+        "_numbers", F.array(*numbers)
     )
-
-    def keyed_by_strength(f: Column) -> Column:
-        return F.struct(
-            f["strength"].alias("strength"),
-            f["slot_index"].alias("slot_index"),
-            f["feature"].alias("feature"),
-            f["label"].alias("label"),
-            f["raw_impact"].alias("raw_impact"),
-            f["value"].alias("value"),
-            f["value_text"].alias("value_text"),
-        )
-
-    staged = staged.withColumn("_kept", F.array_sort(F.transform(strongest, keyed_by_strength)))
-    kept = F.col("_kept")
+    names = F.lit([s.name for s in model.slots])
+    labels = F.lit([slot_label(s.name) for s in model.slots])
+    texts = F.array(*[F.lit("yes" if s.indicator else None).cast("string") for s in model.slots])
 
     def entry(f: Column) -> Column:
         return F.struct(
-            f["feature"].alias("feature"),
-            f["label"].alias("label"),
-            round_half_up(f["raw_impact"], 4).alias("impact"),
-            f["value"].alias("value"),
-            f["value_text"].alias("value_text"),
+            names[f["at"]].alias("feature"),
+            labels[f["at"]].alias("label"),
+            round_half_up(F.col("attributions")[f["at"]], 4).alias("impact"),
+            round_half_up(F.col("_numbers")[f["at"]], 2).alias("value"),
+            texts[f["at"]].alias("value_text"),
         )
 
-    risk = F.transform(F.slice(F.filter(kept, lambda f: f["raw_impact"] > 0), 1, top_n), entry)
-    protective = F.transform(F.slice(F.filter(kept, lambda f: f["raw_impact"] < 0), 1, top_n), entry)
-    return staged.withColumn("risk_factors", risk).withColumn("protective_factors", protective).drop(
-        "_by_concept", "_kept"
+    def strongest_where(sign: Callable[[Column], Column]) -> Column:
+        chosen = F.filter("_kept", lambda f: sign(F.col("attributions")[f["at"]]))
+        return F.transform(F.slice(chosen, 1, top_n), entry)
+
+    return (
+        staged.withColumn("risk_factors", strongest_where(lambda impact: impact > 0))
+        .withColumn("protective_factors", strongest_where(lambda impact: impact < 0))
+        .drop("_kept", "_numbers")
     )
 
 

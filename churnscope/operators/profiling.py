@@ -239,19 +239,20 @@ def correlation_matrix(features: DataFrame, variables: tuple[str, ...] = CORRELA
     """Pearson r for every ordered pair of variables (NULL when either is constant).
 
     MLlib's ``Correlation`` reduces the rows to one Gramian with a tree
-    aggregate; only the k x k matrix (225 numbers) reaches the driver.
+    aggregate; only the k x k matrix (225 numbers) reaches Spark's driver. One
+    more aggregate tells which variables vary at all.
     """
     spark = features.sparkSession
     vec = features.select(
         array_to_vector(F.array(*[F.col(v).cast("double") for v in variables])).alias("v")
     )
     k = len(variables)
-    if vec.limit(2).count() < 2:
-        values = [[float("nan")] * k for _ in range(k)]
-    else:
-        values = Correlation.corr(vec, "v").head()[0].toArray().tolist()
     # A constant variable has no correlation, not even with itself.
     varies = features.agg(*[(F.min(v) < F.max(v)).alias(v) for v in variables]).first()
+    if any(varies):
+        values = Correlation.corr(vec, "v").head()[0].toArray().tolist()
+    else:
+        values = [[math.nan] * k for _ in range(k)]
     for i, v in enumerate(variables):
         if not varies[v]:
             values[i][i] = math.nan

@@ -2,9 +2,10 @@
 
 Each section's result is written as Parquet with the section name and the
 run time recorded in a small index table; every section is then read back
-and compared with what was written (same schema, same multiset of rows,
-by an exact except-all in both directions), so a report that cannot be
-reloaded faithfully fails here rather than downstream.
+and compared with what was written (same schema, same number of rows, same
+sum of row hashes, taken while the rows are written, so that each section is
+computed once), so a report that cannot be reloaded faithfully fails here
+rather than downstream.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import os
 import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.operators import business, profiling, quality, warehouse
@@ -24,13 +25,14 @@ class ReloadMismatch(RuntimeError):
     """A stored section did not reload to the rows that were written."""
 
 
-def _same_rows(a: DataFrame, b: DataFrame) -> bool:
-    def shape(df: DataFrame) -> list[tuple[str, str]]:
-        return [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
+def _shape(df: DataFrame) -> list[tuple[str, str]]:
+    return [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
 
-    if shape(a) != shape(b):
-        return False
-    return a.exceptAll(b).limit(1).count() == 0 and b.exceptAll(a).limit(1).count() == 0
+
+def _content(df: DataFrame) -> list[Column]:
+    """Row count and a sum of row hashes, which the order of rows does not change."""
+    row = F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(28,0)")
+    return [F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(row), F.lit(0)).alias("hashes")]
 
 
 def publish(spark: SparkSession, sections: dict[str, Callable[[], DataFrame]], out_dir: str,
@@ -41,12 +43,14 @@ def publish(spark: SparkSession, sections: dict[str, Callable[[], DataFrame]], o
         started = time.time()
         result = build()
         path = os.path.join(out_dir, name)
-        result.write.mode("overwrite").parquet(path)
+        written = Observation()
+        result.observe(written, *_content(result)).write.mode("overwrite").parquet(path)
         seconds = time.time() - started
         stored = spark.read.parquet(path)
-        if not _same_rows(result, stored):
+        reloaded = stored.agg(*_content(stored)).first().asDict()
+        if _shape(result) != _shape(stored) or reloaded != written.get:
             raise ReloadMismatch(name)
-        index.append((name, stored.count(), seconds))
+        index.append((name, reloaded["rows"], seconds))
     meta = spark.createDataFrame(index, f"{label} string, result_rows bigint, seconds double")
     meta.write.mode("overwrite").parquet(os.path.join(out_dir, "_index"))
     return meta.select(label, "result_rows")
