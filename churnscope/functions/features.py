@@ -65,6 +65,8 @@ CONTRACT_ORDER = ("Month-to-month", "One year", "Two year")
 # Lifecycle bins of tenure in months, right-closed: 0-12, 13-24, 25-48, 49+.
 TENURE_GROUPS = ("0-12", "13-24", "25-48", "49+")
 MANUAL_PAYMENTS = ("Electronic check", "Mailed check")
+# Customers with a shorter tenure are new.
+NEW_CUSTOMER_MONTHS = 6
 
 # Whitespace that Python's str.strip removes, as a regular-expression class.
 _WS = (
@@ -169,7 +171,7 @@ def engineer_features(rows: DataFrame, keep: tuple[str, ...] = ("customer_id",))
         contract_ord(F.col("contract")).alias("contract_ord"),
         tenure_group_ord(group).alias("tenure_group_ord"),
         "senior_citizen",
-        flag((t < 6) & (F.col("contract") == "Month-to-month") & (F.col("tech_support") == "No")).alias(
+        flag((t < NEW_CUSTOMER_MONTHS) & (F.col("contract") == "Month-to-month") & (F.col("tech_support") == "No")).alias(
             "new_customer_risk_flag"
         ),
         flag(F.col("payment_method").isin(*MANUAL_PAYMENTS)).alias("manual_payment_flag"),

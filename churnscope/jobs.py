@@ -711,3 +711,42 @@ def holdout_experiment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def calibration_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.calibration_curve(_scores(spark, tables_dir))
+
+
+def auc_difference(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return evaluation.auc_difference(_scores(spark, tables_dir))
+
+
+# --- planning the outreach ------------------------------------------------------
+
+
+def call_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flagged subscribers, the most valuable call first."""
+    from churnscope.plans import outreach
+
+    folder = f"{new_run_dir(spark, 'call-list')}/ranges"
+    return outreach.call_list(spark, score_book(spark, tables_dir), folder)
+
+
+def offer_simulation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every subscriber's risk after each retention offer that would change the plan."""
+    from churnscope.plans import outreach
+
+    return outreach.offer_simulation(_wide(spark, tables_dir), _linear(spark, tables_dir))
+
+
+def risk_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Combinations of up to three attributes whose subscribers churn most."""
+    from churnscope.operators import segments
+
+    return segments.risk_segments(_wide(spark, tables_dir))
+
+
+def request_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly distance between the mix of valid scoring requests and the book."""
+    from churnscope.operators import segments
+
+    log = read_table(spark, tables_dir, "scoring_requests")
+    defaulted = scoring.apply_defaults(log, keep=("request_id", "received_at"))
+    valid = scoring.with_validation(defaulted).where("valid").drop("errors", "valid")
+    return segments.request_drift(valid, _wide(spark, tables_dir))

@@ -100,6 +100,53 @@ def roc_auc(scores: DataFrame, by: str = RUN) -> DataFrame:
     )
 
 
+def auc_difference(scores: DataFrame) -> DataFrame:
+    """ROC-AUC of every two runs over the customers they share, with DeLong's standard error.
+
+    A customer's placement in a run is the share of the other class that the run
+    ranks on the right side, ties counting half. Placements come from the counts
+    per distinct score, so no two customers are ever compared.
+    """
+    side = lambda s: scores.select("customer_id", LABEL, F.col(RUN).alias(f"run_{s}"), F.col(SCORE).alias(f"s_{s}"))
+    paired = side("a").join(side("b"), ["customer_id", LABEL]).where("run_a < run_b")
+    paired = paired.withColumn("runs", F.struct("run_a", "run_b"))
+    placed = paired
+    for s in ("a", "b"):
+        counts = score_counts(paired.select("runs", LABEL, F.col(f"s_{s}").alias(SCORE)), "runs")
+        over_stayers = (F.col("N") - F.col("cum_neg") + F.col("neg") / 2) / F.col("N")
+        under_churners = (F.col("cum_pos") - F.col("pos") / 2) / F.col("P")
+        shares = counts.select(
+            "runs", F.col("s").alias(f"s_{s}"), over_stayers.alias(f"over_{s}"), under_churners.alias(f"under_{s}")
+        )
+        placed = placed.join(shares, ["runs", f"s_{s}"])
+    churner, stayer = F.col(LABEL) == 1, F.col(LABEL) == 0
+    found = (
+        placed.groupBy("runs")
+        .agg(
+            F.count("*").alias("customers"),
+            F.count_if(churner).alias("churners"),
+            F.count_if(stayer).alias("stayers"),
+            F.avg(F.when(churner, F.col("over_a"))).alias("roc_auc_a"),
+            F.avg(F.when(churner, F.col("over_b"))).alias("roc_auc_b"),
+            F.var_samp(F.when(churner, F.col("over_a") - F.col("over_b"))).alias("of_churners"),
+            F.var_samp(F.when(stayer, F.col("under_a") - F.col("under_b"))).alias("of_stayers"),
+        )
+        .where("churners >= 2 AND stayers >= 2")
+    )
+    error = F.sqrt(F.col("of_churners") / F.col("churners") + F.col("of_stayers") / F.col("stayers"))
+    difference = F.col("roc_auc_a") - F.col("roc_auc_b")
+    return found.select(
+        "runs.*",
+        "customers",
+        "roc_auc_a",
+        "roc_auc_b",
+        difference.alias("difference"),
+        error.alias("standard_error"),
+        (difference - 1.96 * error).alias("low"),
+        (difference + 1.96 * error).alias("high"),
+    )
+
+
 def average_precision(scores: DataFrame, by: str = RUN) -> DataFrame:
     """Sum over distinct scores of recall step times precision; tied scores enter together."""
     counts = score_counts(scores, by)
@@ -482,3 +529,32 @@ SELECT run_id, CAST(least(floor(CAST(probability AS DECIMAL(18, 9)) * 10), 9) AS
        avg(probability) AS mean_probability, avg(churn_flag) AS churn_rate
 FROM model_scores GROUP BY ALL
 """
+
+AUC_DIFFERENCE_SQL = """
+WITH p AS (
+  SELECT a.run_id AS run_a, b.run_id AS run_b, a.churn_flag AS y, a.probability AS sa, b.probability AS sb
+  FROM model_scores a JOIN model_scores b USING (customer_id, churn_flag) WHERE a.run_id < b.run_id
+),
+r AS (
+  SELECT *, rank() OVER wa + count(*) OVER ea / 2 AS ra, rank() OVER wb + count(*) OVER eb / 2 AS rb,
+         rank() OVER ya + count(*) OVER fa / 2 AS qa, rank() OVER yb + count(*) OVER fb / 2 AS qb,
+         count(*) OVER (PARTITION BY run_a, run_b) - count(*) OVER (PARTITION BY run_a, run_b, y) AS others
+  FROM p
+  WINDOW wa AS (PARTITION BY run_a, run_b ORDER BY sa), ea AS (PARTITION BY run_a, run_b, sa),
+         wb AS (PARTITION BY run_a, run_b ORDER BY sb), eb AS (PARTITION BY run_a, run_b, sb),
+         ya AS (PARTITION BY run_a, run_b, y ORDER BY sa), fa AS (PARTITION BY run_a, run_b, y, sa),
+         yb AS (PARTITION BY run_a, run_b, y ORDER BY sb), fb AS (PARTITION BY run_a, run_b, y, sb)
+),
+v AS (SELECT run_a, run_b, y, (ra - qa) / others AS pa, (rb - qb) / others AS pb FROM r),
+g AS (
+  SELECT run_a, run_b, count(*) AS customers, avg(pa) FILTER (WHERE y = 1) AS roc_auc_a,
+         avg(pb) FILTER (WHERE y = 1) AS roc_auc_b,
+         sqrt(var_samp(pa - pb) FILTER (WHERE y = 1) / count(*) FILTER (WHERE y = 1)
+              + var_samp(pa - pb) FILTER (WHERE y = 0) / count(*) FILTER (WHERE y = 0)) AS standard_error
+  FROM v GROUP BY run_a, run_b
+  HAVING count(*) FILTER (WHERE y = 1) >= 2 AND count(*) FILTER (WHERE y = 0) >= 2
+)
+SELECT run_a, run_b, customers, roc_auc_a, roc_auc_b, roc_auc_a - roc_auc_b AS difference, standard_error,
+       roc_auc_a - roc_auc_b - 1.96 * standard_error AS low, roc_auc_a - roc_auc_b + 1.96 * standard_error AS high
+FROM g
+"""
