@@ -45,6 +45,22 @@ NOTICES = (
     ),
     ("permission is hereby granted free of charge to any person obtaining a copy of this software", "mit-text"),
     ("dedicated to the public domain", "public-domain"),
+    (
+        "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby "
+        "granted provided that the above copyright notice and this permission notice appear in all copies",
+        "isc",
+    ),
+    (
+        "this software is provided as is without any express or implied warranty in no event will the authors be held "
+        "liable for any damages arising from the use of this software permission is granted to anyone to use this "
+        "software for any purpose including commercial applications and to alter it and redistribute it freely subject "
+        "to the following restrictions the origin of this software must not be misrepresented you must not claim that "
+        "you wrote the original software if you use this software in a product an acknowledgment in the product "
+        "documentation would be appreciated but is not required altered source versions must be plainly marked as such "
+        "and must not be misrepresented as being the original software this notice may not be removed or altered from "
+        "any source distribution",
+        "zlib",
+    ),
 )
 
 # Names that tell licenses apart; numbers but zero do so too, as versions 2 and 2.0 are the same.
@@ -53,20 +69,20 @@ NAMES = (
     *("cc", "nc", "sa", "nd", "noncommercial", "sharealike", "noderivatives", "noderivs"),
 )
 
-# A notice votes with one bit for each of its word pairs.
-MOST_PAIRS = 63
+# Words of a notice are written as the characters from here on, none of which is a surrogate.
+FIRST_SIGN = 0x10000
 # Diagonals at most this many words apart belong to one reworded notice.
 DRIFT = 2
 
 
 def template_pairs(spark: SparkSession, phrases: Sequence, notices: Sequence) -> DataFrame:
-    """One row per word pair of every phrase and notice; at most 63 pairs each."""
+    """One row per word pair of every phrase and notice, however long they are."""
     rows = []
     marked = [(True, *p) for p in phrases] + [(False, *n) for n in notices]
     for notice, (exact, text, label) in enumerate(marked):
         parts = text.split()
-        if not 2 <= len(parts) <= MOST_PAIRS + 1:
-            raise ValueError(f"a notice needs 2 to {MOST_PAIRS + 1} words: {text!r}")
+        if len(parts) < 2:
+            raise ValueError(f"a notice needs 2 words or more: {text!r}")
         pairs = enumerate(zip(parts, parts[1:]))
         rows += [(notice, exact, label, len(parts) - 1, at, a, b) for at, (a, b) in pairs]
     schema = "notice int, exact boolean, label string, pairs int, at int, first string, second string"
@@ -78,11 +94,12 @@ def _telling(parts: Column) -> Column:
     return F.filter(parts, lambda w: w.isin(*NAMES) | w.rlike("^[1-9][0-9]*$"))
 
 
-def _verified(documents: DataFrame, places: DataFrame, notices: DataFrame) -> DataFrame:
+def _verified(documents: DataFrame, places: DataFrame, notices: DataFrame, longest: int) -> DataFrame:
     """Those of ``places`` (``doc_id``, ``notice``, ``from``, ``to``, ``lost``) whose words are a rewording of the notice."""
-    # Each word becomes one character, so that the edit distance counts words.
+    # Each word becomes one character, so that the edit distance counts words; the first one is for all other words.
+    signs = F.lit([chr(FIRST_SIGN + i) for i in range(longest + 1)])
     coded = lambda parts: F.array_join(
-        F.transform(parts, lambda w: F.char(F.array_position("notice_words", w) + 48)), ""
+        F.transform(parts, lambda w: signs[F.array_position("notice_words", w).cast("int")]), ""
     )
     start = F.greatest("from", F.lit(0))
     found = (
@@ -116,7 +133,7 @@ def scan_licenses(
     left out; other columns are ignored.
     """
     spark = documents.sparkSession
-    # The templates are arguments of the job, a few hundred pairs.
+    # The templates are arguments of the job, one row for each of their words.
     templates = F.broadcast(template_pairs(spark, phrases, notices))
     texts = documents.where(F.col("doc_id").isNotNull()).select("doc_id", words(F.col("text")).alias("words"))
     pairs = (
@@ -137,27 +154,26 @@ def scan_licenses(
     diagonals = (
         pairs.join(templates, same, "left")
         .withColumn("diagonal", F.col("pos") - F.col("at"))
-        .withColumn("vote", F.expr("shiftleft(1L, at)"))
         .groupBy("doc_id", "notice", "exact", "label", "pairs", "diagonal")
-        .agg(F.max("n_words").alias("n_words"), F.bit_or("vote").alias("votes"))
+        .agg(F.max("n_words").alias("n_words"), F.collect_set("at").alias("votes"))
     )
     along = Window.partitionBy("doc_id", "notice").orderBy("diagonal")
     starts_run = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(along) > DRIFT, F.lit(True))
-    is_whole = F.bit_count("votes") == F.col("pairs")
-    lowest = F.col("votes").bitwiseAND(-F.col("votes"))
+    # A pair of the notice meets a diagonal in one place at most.
+    is_whole = F.size("votes") == F.col("pairs")
     runs = stored(
         diagonals.withColumn("starts_run", starts_run.cast("int"))
         .withColumn("run", F.sum("starts_run").over(along))
         .groupBy("doc_id", "notice", "exact", "label", "pairs", "run")
         .agg(
             F.max("n_words").alias("n_words"),
-            F.bit_count(F.bit_or("votes")).alias("found"),
+            F.size(F.array_distinct(F.flatten(F.collect_list("votes")))).alias("found"),
             F.count_if(is_whole).alias("places"),
             F.min(F.when(is_whole, F.col("diagonal"))).alias("first_place"),
             F.max(F.when(is_whole, F.col("diagonal"))).alias("last_place"),
             # The notice begins on the diagonal of its first pair and ends on that of its last.
-            F.min_by("diagonal", F.struct(lowest, -F.bit_count("votes"), "diagonal")).alias("from"),
-            (F.max_by("diagonal", F.struct("votes", "diagonal")) + F.col("pairs") + 1).alias("to"),
+            F.min_by("diagonal", F.struct(F.array_min("votes"), -F.size("votes"), "diagonal")).alias("from"),
+            (F.max_by("diagonal", F.struct(F.array_max("votes"), F.size("votes"), "diagonal")) + F.col("pairs") + 1).alias("to"),
         )
         .withColumn("share", F.col("found") / F.col("pairs")),
         "license-runs",
@@ -171,7 +187,8 @@ def scan_licenses(
     notice_words = spark.createDataFrame(
         [(len(phrases) + i, text.split()) for i, (text, _) in enumerate(notices)], "notice int, notice_words array<string>"
     )
-    verified = _verified(documents, reworded, notice_words).select("doc_id", "label", "share")
+    longest = max((len(text.split()) for text, _ in notices), default=0)
+    verified = _verified(documents, reworded, notice_words, longest).select("doc_id", "label", "share")
     whole = F.col("places") > 0
     exact = F.col("exact") & whole
     joined = lambda label: F.array_join(F.array_sort(F.collect_set(label)), ",")

@@ -44,6 +44,22 @@ def made_up(seed, count, vocabulary=400):
     return " ".join(f"w{pick.randrange(vocabulary)}" for _ in range(count))
 
 
+def test_whole_license_texts_are_found(spark):
+    text = dict((label, t) for t, label in licenses.NOTICES)["zlib"].split()
+    # A made-up license of 400 different words, longer than any short notice.
+    long = [f"term{i}" for i in range(400)]
+    texts = [
+        "/* " + " ".join(text[:40] + ["1."] + text[40:90] + ["clearly"] + text[91:]) + " */",
+        " ".join(text[:60]),
+        " ".join(long[:200] + ["more"] + long[200:300] + long[301:]),
+        " ".join(long[200:] + long[:200]),
+    ]
+    notices = (*licenses.NOTICES, (" ".join(long), "long"))
+    frame = documents(spark, texts)
+    got = licenses.scan_licenses(frame.union(frame), notices=notices).orderBy("doc_id").collect()
+    assert [r.labels for r in got] == ["zlib", "", "long", ""]
+
+
 def test_license_phrases_match_brute_force(spark):
     texts = [
         None,
