@@ -143,11 +143,13 @@ def request_drift(requests: DataFrame, wide: DataFrame, least_share: float = 0.0
     seen = _long(_attributes(once.withColumn("month", month), "month"), names, "month")
     asked = seen.groupBy("month", "feature", "value").agg(F.count("*").alias("asked"))
     held = _long(_attributes(wide), names).groupBy("feature", "value").agg(F.count("*").alias("held"))
-    # Every month is compared with every value of the book; both are small tables of counts.
-    months = asked.select("month", "feature").distinct()
+    # Every month is compared with every value of the book; all of these are small tables of counts.
+    months = F.collect_set("month").over(Window.partitionBy("feature"))
     both = (
         asked.withColumn("held", F.lit(0))
-        .unionByName(months.join(held, "feature").withColumn("asked", F.lit(0)))
+        .unionByName(held.withColumns({"month": F.lit(None).cast("date"), "asked": F.lit(0)}))
+        .withColumn("months", months)
+        .withColumn("month", F.explode(F.when(F.col("month").isNull(), F.col("months")).otherwise(F.array("month"))))
         .groupBy("month", "feature", "value")
         .agg(F.sum("asked").alias("asked"), F.sum("held").alias("held"))
     )
