@@ -113,6 +113,21 @@ def test_saved_model_scores_repeated_rows_alike(spark, tmp_path):
     assert all(r.probability == r.reloaded_probability and 0 <= r.probability <= 1 for r in scored)
 
 
+def test_fitted_models_score_after_an_observed_query(spark):
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+
+    from churnscope.operators import models
+
+    counted = Observation()
+    spark.range(3).observe(counted, F.count("*").alias("rows")).collect()
+    assert counted.get == {"rows": 3}
+    rows = models.model_rows(jobs.customer_360(spark, data_dir("sf0.001")), jobs._scores(spark, data_dir("sf0.001")))
+    fitted = models.fit("logistic_regression", rows.where("split = 'train'"))
+    test = rows.where("split = 'test'")
+    assert len(fitted.score(test).collect()) == test.count()
+
+
 def test_kernel_attributions_are_efficient(spark):
     from churnscope.operators import kernel_shap, models
 
