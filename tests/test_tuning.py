@@ -191,3 +191,17 @@ def test_reloaded_candidates_and_reasons(spark, rows, tmp_path):
         got = tuning.with_model_reasons(model)(found.test).select("risk_factors", "protective_factors").collect()
         factors = [len(r.risk_factors) + len(r.protective_factors) for r in got]
         assert (max(factors) == 0) == (model.name in ("rbf_svm", "knn"))
+
+
+def test_joined_columns_give_the_same_sums():
+    rng = np.random.default_rng(3)
+    level, value = rng.integers(0, 5, 400), rng.integers(0, 20, 400)
+    bins = np.column_stack([value, *[level == i for i in range(5)], value > 9]).astype(np.uint8)
+    packs = trees.Packs(bins)
+    assert len(packs.parts) == 1
+    at, weight = rng.integers(0, 3, 400), rng.random(400)
+    (sums,) = packs.sums(np.arange(400), at, [weight], 3)
+    for node in range(3):
+        for slot in range(bins.shape[1]):
+            for cut in range(trees.BINS):
+                assert sums[node, slot, cut] == pytest.approx(weight[(at == node) & (bins[:, slot] <= cut)].sum())
