@@ -90,7 +90,17 @@ def plan_mix(
     often as they occur. With ``whole``, the column ``document`` holds all columns
     of the row, so that no join by id is needed; else other columns are ignored.
     """
-    carried = ["document"] if whole else []
+    carried = ["row"] if whole else []
+    if whole:
+        # Planned by number, so that the documents themselves move once, at the end.
+        numbered = stored(
+            documents.select(
+                F.monotonically_increasing_id().alias("row"),
+                F.struct(*[documents[f"`{c}`"] for c in documents.columns]).alias("document"),
+            ),
+            "mix-documents",
+        )
+        documents = numbered.select("row", *[F.col(f"document.{c}").alias(c) for c in ("doc_id", "source", "text")])
     # Blocks are parts of the hash range, so that a large source has many.
     rows = stored(
         documents.select(
@@ -99,7 +109,7 @@ def plan_mix(
             count_tokens(F.col("text")).alias("tokens"),
             # Rows without an id are told apart by their text.
             F.xxhash64(F.lit(seed), "doc_id", F.when(F.col("doc_id").isNull(), F.col("text"))).alias("draw"),
-            *[F.struct(*[documents[f"`{c}`"] for c in documents.columns]).alias(c) for c in carried],
+            *carried,
         ),
         "mix-tokens",
     )
@@ -145,6 +155,7 @@ def plan_mix(
     chosen = full.select(*columns, F.col("epoch").cast("int")).unionByName(
         partial.select(*columns, F.col("passes").cast("int").alias("epoch"))
     )
-    return chosen.select(
+    planned = chosen.select(
         "doc_id", "source", "tokens", "epoch", F.xxhash64(F.lit(seed), "draw", "epoch").alias("place"), "weight", *carried
     )
+    return stored(planned, "mix-plan").join(numbered, "row").drop("row") if whole else planned
