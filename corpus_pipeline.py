@@ -15,23 +15,29 @@ from churnscope.llm.storage import stored
 from churnscope.sources.tables import read_table
 
 
+# Cosine with a language from which a text counts more than the language given for it.
+CLEAR = 0.5
+
+
 def numbered(docs: DataFrame) -> DataFrame:
     """Add ``_row``, which tells rows apart whose ids are repeated or missing; written, so that it stays the same."""
     return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents whose language is neither given nor can be told; name it where it was not given.
+    """Name the language of every document for the mix; drop those where it is neither given nor can be told.
 
+    Where a text is clear, its own language replaces a wrong one that was given.
     If no document has a language, none can be learnt and all stay.
     """
     profiles = language.learn_profiles(docs)
     if not profiles:
         return docs
-    found = docs.withColumn("_language", language.language_of(F.col("text"), profiles)["lang_pred"])
+    found = docs.withColumn("_language", language.language_of(F.col("text"), profiles))
+    told, clear = F.col("_language.lang_pred"), F.col("_language.score") >= CLEAR
     return (
-        found.where(F.col("lang").isNotNull() | (F.col("_language") != language.UNKNOWN))
-        .withColumn("lang", F.coalesce("lang", "_language"))
+        found.where(F.col("lang").isNotNull() | (told != language.UNKNOWN))
+        .withColumn("lang", F.coalesce(F.when(clear, told), "lang", told))
         .drop("_language")
     )
 
@@ -66,9 +72,13 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Repeat and thin out sources to their target weights; adds ``epoch``, ``place`` and ``weight``."""
+    """Repeat and thin out the languages of every source to their target weights.
+
+    Adds ``epoch``, ``place`` and ``weight``, the target share of a source's documents in one language.
+    """
     added = ["epoch", "place", "weight"]
-    return mixing.plan_mix(docs.drop(*added), whole=True).select("document.*", *added)
+    parts = docs.drop(*added).withColumn("source", F.struct("source", "lang"))
+    return mixing.plan_mix(parts, whole=True).select("document.*", *added).withColumn("source", F.col("source.source"))
 
 
 STAGES = [

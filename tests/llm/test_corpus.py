@@ -350,6 +350,19 @@ def test_documents_without_known_language_stay(spark):
     assert sorted((r.doc_id, r.lang) for r in kept) == [(0, "en"), (1, "en"), (2, "en")]
 
 
+def test_mix_weighs_the_languages_told_from_texts(spark):
+    # Made-up texts; the last one is given a wrong language.
+    english = "the weather was nice and they walked through the old town with their friends "
+    german = "das Wetter war schön und sie gingen mit ihren Freunden durch die alte Stadt "
+    texts, langs = [english * 4] * 6 + [german * 4] * 3, ["en"] * 6 + ["de", "de", "en"]
+    named = corpus_pipeline.keep_known_languages(spark, documents(spark, texts, langs), "")
+    assert [r.lang for r in named.orderBy("doc_id").collect()] == ["en"] * 6 + ["de"] * 3
+    mix = corpus_pipeline.mix_sources(spark, named, "").collect()
+    weights = {(r.source, r.lang): r.weight for r in mix}
+    assert len({source for source, _ in weights}) == 1 and len(weights) == 2
+    assert abs(sum(weights.values()) - 1) < 1e-9
+
+
 def test_very_long_numbers_are_no_addresses():
     finder = personal_data.Finder()
     assert finder.spans("0" * 5000 + ".1.1.1") == [("ip", 0, 5006)]
