@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from churnscope import jobs
 from churnscope.functions.features import engineer_features
-from churnscope.operators import neighbours, prep
+from churnscope.operators import models, neighbours, prep
 from churnscope.plans import training
 
 from conftest import data_dir
@@ -148,3 +148,16 @@ def test_smote_works_with_few_churners(spark, few):
     matrix = spark.createDataFrame(rows, "customer_id string, churn_flag int, features array<double>")
     counts = training.smote(matrix).groupBy("churn_flag").count().collect()
     assert {r.churn_flag: r["count"] for r in counts} == {0: 8, 1: 8}
+
+
+def test_fits_read_the_joined_tables_once(spark, monkeypatch):
+    seen = []
+
+    def fit(name, train, s):
+        seen.extend(train.inputFiles())
+        raise InterruptedError
+
+    monkeypatch.setattr(models, "fit", fit)
+    with pytest.raises(InterruptedError):
+        jobs.logistic_regression(spark, data_dir("sf0.001"))
+    assert seen and not any("/customers.parquet" in path for path in seen)
