@@ -82,6 +82,16 @@ def test_attributions_match_all_subsets():
             assert math.isclose(got[i, slot], want, abs_tol=1e-12)
 
 
+def test_looked_up_values_equal_those_of_each_row(monkeypatch):
+    rng = np.random.default_rng(3)
+    bins, labels = rng.integers(0, 6, (400, 12)).astype(np.uint8), rng.integers(0, 2, 400)
+    forest = trees.grow_forest(bins, labels, np.ones(400), 4, 8, 2, 0.5, 1)
+    found, base = trees.attributions(forest, bins, 12)
+    monkeypatch.setattr(trees, "TABLED", 0)
+    by_row, same_base = trees.attributions(forest, bins, 12)
+    assert np.allclose(found, by_row, atol=1e-12) and base == same_base
+
+
 def test_deep_trees_add_up():
     # One row a leaf: paths are as long as they get.
     matrix = np.random.default_rng(4).normal(size=(3000, 3)).cumsum(axis=0)
