@@ -74,17 +74,19 @@ class WordEncoder:
         words = set().union(*split)
         if len(self.known) + len(words) > MEMORY:
             self.known = {"": b""}
-        known, simple, others = self.known, [], []
+        known, plain, joined, others = self.known, [], [], []
         for word in words.difference(known):
-            if match := LETTERS.fullmatch(word):
-                simple.append((word, *match.groups()))
+            if word.isascii() and word.isalpha() and word.islower():
+                plain.append(word)
+            elif match := LETTERS.fullmatch(word):
+                joined.append((word, *match.groups()))
             else:
                 others.append(word)
-        self._learn_plain(stem for _, stem, _ in simple)
-        self._learn([*(tail for _, _, tail in simple), *others])
-        for word, stem, tail in simple:
+        self._learn_plain([*plain, *(stem for _, stem, _ in joined)])
+        self._learn([*(tail for _, _, tail in joined), *others])
+        for word, stem, tail in joined:
             known[word] = known[stem] + known[tail]
-        return [b"".join([known[word] for word in part]) for part in split]
+        return [b"".join(map(known.__getitem__, part)) for part in split]
 
 
 def _lower(text: str) -> str:
