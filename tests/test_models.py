@@ -76,6 +76,21 @@ def test_nearest_matches_brute_force(spark):
         assert [p for _, p in sorted(by_q[f"q{i:03d}"])] == [f"p{j:03d}" for j in want]
 
 
+@pytest.mark.parametrize("p", [1, 2])
+def test_nearest_over_many_shards_is_exact(spark, p):
+    rng = np.random.default_rng(11)
+    rows = np.vstack([rng.normal(size=(500, 4)), rng.integers(0, 3, size=(200, 4))])
+    points = spark.createDataFrame([(f"p{i:03d}", v.tolist()) for i, v in enumerate(rows)], "pid string, features array<double>")
+    queries = points.withColumnRenamed("pid", "qid")
+    got = neighbours.nearest(queries, points, 6, p, exclude_self=True, shard_points=60).collect()
+    found = {(r.qid, r["rank"]): r.pid for r in got}
+    for i, row in enumerate(rows):
+        apart = np.abs(rows - row)
+        d = apart.sum(axis=1) if p == 1 else np.sqrt((apart**2).sum(axis=1))
+        want = sorted((j for j in range(len(rows)) if j != i), key=lambda j: (d[j], j))[:6]
+        assert [found[f"p{i:03d}", rank] for rank in range(1, 7)] == [f"p{j:03d}" for j in want]
+
+
 def test_smote_rows_lie_between_minority_rows(spark):
     rng = np.random.default_rng(3)
     rows = [(f"c{i:03d}", 1 if i < 20 else 0, rng.normal(size=3).tolist()) for i in range(80)]
