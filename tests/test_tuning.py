@@ -215,3 +215,10 @@ def test_joined_columns_give_the_same_sums():
         for slot in range(bins.shape[1]):
             for cut in range(trees.BINS):
                 assert sums[node, slot, cut] == pytest.approx(weight[(at == node) & (bins[:, slot] <= cut)].sum())
+
+
+def test_scoring_is_spread_over_all_cores(spark, tmp_path):
+    rows = models.model_rows(jobs.customer_360(spark, data_dir("sf0.001")), jobs._scores(spark, data_dir("sf0.001")))
+    found = tuning.Tuning(rows.coalesce(1), str(tmp_path / "fits"), SMALL)
+    assert found.test.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    assert found.test.count() == rows.where("split = 'test'").count()
