@@ -222,3 +222,9 @@ def test_scoring_is_spread_over_all_cores(spark, tmp_path):
     found = tuning.Tuning(rows.coalesce(1), str(tmp_path / "fits"), SMALL)
     assert found.test.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
     assert found.test.count() == rows.where("split = 'test'").count()
+
+
+def test_absolute_distances_over_several_blocks_are_exact():
+    matrix, labels = made_up_rows(5, 3 * classifiers.BLOCK + 7)
+    model = classifiers.Neighbours.fit(matrix, labels, {"n_neighbors": 3, "p": 1}, 0)
+    assert np.array_equal(model._distances(matrix[:9]), np.abs(matrix[:9, None] - matrix).sum(axis=2))
