@@ -141,3 +141,9 @@ def test_calibration(spark, small):
     assert_same(jobs.calibration_curve(spark, small), duck(small), evaluation.CALIBRATION_CURVE_SQL)
     edge = spark.createDataFrame([("r", 1, p) for p in (0.0, 0.3, 0.7, 1.0, 0.7999999999999999)], "run_id string, churn_flag int, probability double")
     assert {(r.bin, r.scored) for r in evaluation.calibration_curve(edge).collect()} == {(0, 1), (3, 1), (7, 2), (9, 1)}
+
+
+def test_id_counts_of_an_extract_are_not_copied_to_every_task(spark, small, capsys):
+    jobs.normalize_tables(spark, small).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
