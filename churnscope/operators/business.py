@@ -9,9 +9,11 @@ half up on exact cents (see ``functions.rounding``).
 
 Scale notes: every join is an equi-join on ``customer_id``; Spark
 hash-partitions each table once on that key and later joins on the same
-key reuse the partitioning. Every group-by is on a handful of low
-cardinality columns, so partial (map-side) aggregation leaves a few rows
-per task to shuffle, however skewed a group is.
+key reuse the partitioning. The joins ask for this with a hint: by its small
+files a table may look fit to be copied to every task, while its rows take
+many times that memory and would all pass through Spark's driver. Every
+group-by is on a handful of low cardinality columns, so partial (map-side)
+aggregation leaves a few rows per task to shuffle, however skewed a group is.
 
 Each question has a DuckDB reference SQL constant next to it, used by the
 tests as an independent statement of the same result.
@@ -75,7 +77,7 @@ FROM churn_status
 def revenue_lost(accounts: DataFrame, churn_status: DataFrame) -> DataFrame:
     """Monthly and annual revenue lost to churners, and their mean bill."""
     joined = accounts.select(KEY, "monthly_charges").join(
-        churn_status.where(F.col("churn_flag") == 1).select(KEY), KEY
+        churn_status.where(F.col("churn_flag") == 1).select(KEY).hint("merge"), KEY
     )
     total = F.sum("monthly_charges")
     return joined.agg(
@@ -99,7 +101,7 @@ WHERE ch.churn_flag = 1
 def churn_by_contract(accounts: DataFrame, churn_status: DataFrame) -> DataFrame:
     """Churn rate and revenue at risk per contract type."""
     joined = accounts.select(KEY, "contract", "monthly_charges").join(
-        churn_status.select(KEY, "churn_flag"), KEY
+        churn_status.select(KEY, "churn_flag").hint("merge"), KEY
     )
     return (
         joined.groupBy("contract")
@@ -130,8 +132,8 @@ def churn_by_internet(
     """Churn rate and mean bill per internet service type."""
     joined = (
         services.select(KEY, "internet_service")
-        .join(churn_status.select(KEY, "churn_flag"), KEY)
-        .join(accounts.select(KEY, "monthly_charges"), KEY)
+        .join(churn_status.select(KEY, "churn_flag").hint("merge"), KEY)
+        .join(accounts.select(KEY, "monthly_charges").hint("merge"), KEY)
     )
     return (
         joined.groupBy("internet_service")
@@ -161,8 +163,8 @@ def churner_profile(
     """Tenure and spend of churned against retained subscribers."""
     joined = (
         customers.select(KEY, "tenure")
-        .join(accounts.select(KEY, "monthly_charges", "total_charges"), KEY)
-        .join(churn_status.select(KEY, "churn"), KEY)
+        .join(accounts.select(KEY, "monthly_charges", "total_charges").hint("merge"), KEY)
+        .join(churn_status.select(KEY, "churn").hint("merge"), KEY)
     )
     return joined.groupBy("churn").agg(
         _rows().alias("customers"),
@@ -191,7 +193,7 @@ GROUP BY ch.churn
 def churn_by_payment(accounts: DataFrame, churn_status: DataFrame) -> DataFrame:
     """Churn rate per payment method."""
     joined = accounts.select(KEY, "payment_method").join(
-        churn_status.select(KEY, "churn_flag"), KEY
+        churn_status.select(KEY, "churn_flag").hint("merge"), KEY
     )
     return (
         joined.groupBy("payment_method")
@@ -214,7 +216,7 @@ def top_churn_segments(
 ) -> DataFrame:
     """The highest-churn contract and payment segments of at least ``min_size`` rows."""
     joined = accounts.select(KEY, "contract", "payment_method", "monthly_charges").join(
-        churn_status.select(KEY, "churn_flag"), KEY
+        churn_status.select(KEY, "churn_flag").hint("merge"), KEY
     )
     return (
         joined.groupBy("contract", "payment_method")
@@ -247,7 +249,7 @@ def churn_by_tech_support(services: DataFrame, churn_status: DataFrame) -> DataF
     joined = (
         services.where(F.col("internet_service") != "No")
         .select(KEY, "tech_support")
-        .join(churn_status.select(KEY, "churn_flag"), KEY)
+        .join(churn_status.select(KEY, "churn_flag").hint("merge"), KEY)
     )
     return (
         joined.groupBy("tech_support")
@@ -274,11 +276,11 @@ def new_customer_segment(
         customers.where(F.col("tenure") < 6)
         .select(KEY)
         .join(
-            accounts.where(F.col("contract") == "Month-to-month").select(KEY, "monthly_charges"),
+            accounts.where(F.col("contract") == "Month-to-month").select(KEY, "monthly_charges").hint("merge"),
             KEY,
         )
-        .join(services.where(F.col("tech_support") == "No").select(KEY), KEY)
-        .join(churn_status.select(KEY, "churn_flag"), KEY)
+        .join(services.where(F.col("tech_support") == "No").select(KEY).hint("merge"), KEY)
+        .join(churn_status.select(KEY, "churn_flag").hint("merge"), KEY)
     )
     return joined.agg(
         _rows().alias("customers"),
@@ -314,8 +316,8 @@ def churn_by_addon_count(
     """Churn rate and mean bill by the number of add-ons held."""
     joined = (
         services.select(KEY, addon_count_exact().alias("total_services"))
-        .join(churn_status.select(KEY, "churn_flag"), KEY)
-        .join(accounts.select(KEY, "monthly_charges"), KEY)
+        .join(churn_status.select(KEY, "churn_flag").hint("merge"), KEY)
+        .join(accounts.select(KEY, "monthly_charges").hint("merge"), KEY)
     )
     return (
         joined.groupBy("total_services")
@@ -357,7 +359,7 @@ def report_tenure_band(tenure: Column) -> Column:
 def churn_by_tenure(customers: DataFrame, churn_status: DataFrame) -> DataFrame:
     """Churn by tenure band."""
     joined = customers.select(KEY, report_tenure_band(F.col("tenure")).alias("tenure_group")).join(
-        churn_status.select(KEY, "churn_flag"), KEY
+        churn_status.select(KEY, "churn_flag").hint("merge"), KEY
     )
     return (
         joined.groupBy("tenure_group")
@@ -397,8 +399,8 @@ def churn_by_price_band(
     """Churn and mean tenure by monthly price band."""
     joined = (
         accounts.select(KEY, price_band(F.col("monthly_charges")).alias("charge_band"))
-        .join(customers.select(KEY, "tenure"), KEY)
-        .join(churn_status.select(KEY, "churn_flag"), KEY)
+        .join(customers.select(KEY, "tenure").hint("merge"), KEY)
+        .join(churn_status.select(KEY, "churn_flag").hint("merge"), KEY)
     )
     return (
         joined.groupBy("charge_band")
@@ -433,7 +435,7 @@ def churn_by_demographics(
     """Churn by senior status, partner and dependents for segments of at least ``min_size``."""
     segment = F.when(F.col("senior_citizen") == 1, "Senior").otherwise("Non-senior")
     joined = customers.select(KEY, segment.alias("segment"), "partner", "dependents").join(
-        churn_status.select(KEY, "churn_flag"), KEY
+        churn_status.select(KEY, "churn_flag").hint("merge"), KEY
     )
     return (
         joined.groupBy("segment", "partner", "dependents")
@@ -464,13 +466,13 @@ def revenue_risk_share(
     alone; it is one number, attached as a scalar subquery rather than a join.
     """
     churners = churn_status.where(F.col("churn_flag") == 1).select(KEY)
-    total_cents = accounts.select(KEY, "monthly_charges").join(churners, KEY).agg(
+    total_cents = accounts.select(KEY, "monthly_charges").join(churners.hint("merge"), KEY).agg(
         F.sum(cents("monthly_charges")).alias("total_cents")
     )
     joined = (
         accounts.select(KEY, "contract", "monthly_charges")
-        .join(services.select(KEY, "internet_service"), KEY)
-        .join(churn_status.select(KEY, "churn_flag"), KEY)
+        .join(services.select(KEY, "internet_service").hint("merge"), KEY)
+        .join(churn_status.select(KEY, "churn_flag").hint("merge"), KEY)
     )
     grouped = joined.groupBy("contract", "internet_service").agg(
         _rows().alias("customers"),

@@ -144,7 +144,7 @@ def check_foreign_key(tables: dict[str, DataFrame]) -> DataFrame:
     parts = [
         tables[name]
         .select(KEY)
-        .join(parents, KEY, "left_anti")
+        .join(parents.hint("merge"), KEY, "left_anti")
         .groupBy(KEY)
         .agg(F.count(F.lit(1)).alias("child_rows"))
         .select(F.lit(name).alias("table_name"), KEY, "child_rows")
@@ -176,10 +176,10 @@ def quality_gate(customers: DataFrame, accounts: DataFrame, services: DataFrame)
     unexplained = (
         accounts.where(F.col("total_charges").isNull())
         .select(KEY)
-        .join(customers.where(F.col("tenure") != 0).select(KEY), KEY)
+        .join(customers.where(F.col("tenure") != 0).select(KEY).hint("merge"), KEY)
         .agg(F.count(F.lit(1)))
     )
-    missing = customers.select(KEY).join(services.select(KEY), KEY, "left_anti").agg(F.count(F.lit(1)))
+    missing = customers.select(KEY).join(services.select(KEY).hint("merge"), KEY, "left_anti").agg(F.count(F.lit(1)))
     return c.select(
         F.col("row_count").cast("long"),
         F.col("duplicate_ids").cast("long"),
@@ -222,7 +222,7 @@ def load_audit(tables: dict[str, DataFrame]) -> DataFrame:
         (
             "orphan_accounts",
             accounts.select(KEY)
-            .join(customers.select(KEY), KEY, "left_anti")
+            .join(customers.select(KEY).hint("merge"), KEY, "left_anti")
             .agg(F.count(F.lit(1)).cast("double").alias("value")),
         ),
         (

@@ -61,3 +61,10 @@ def test_half_up_rates(spark):
 def test_extract_steps_match_reference_sql(spark, folder, name, const):
     tables = data_dir(folder)
     assert_same(getattr(jobs, name)(spark, tables), duck(tables), getattr(warehouse, const))
+
+
+@pytest.mark.parametrize("name", [c[0] for c in CASES])
+def test_whole_tables_are_not_copied_to_every_task(spark, capsys, name):
+    getattr(jobs, name)(spark, data_dir("sf0.001")).explain()
+    plan = capsys.readouterr().out
+    assert "Physical Plan" in plan and "BroadcastHashJoin" not in plan
