@@ -228,3 +228,16 @@ def test_absolute_distances_over_several_blocks_are_exact():
     matrix, labels = made_up_rows(5, 3 * classifiers.BLOCK + 7)
     model = classifiers.Neighbours.fit(matrix, labels, {"n_neighbors": 3, "p": 1}, 0)
     assert np.array_equal(model._distances(matrix[:9]), np.abs(matrix[:9, None] - matrix).sum(axis=2))
+
+
+def test_equal_distances_to_neighbours_go_by_order():
+    rng = np.random.default_rng(8)
+    rows = rng.integers(0, 3, size=(2 * classifiers.COMPARED + 50, 6)).astype(float)
+    labels = rng.integers(0, 2, size=len(rows))
+    asked = rng.integers(0, 3, size=(300, 6)) + np.where(np.arange(300) % 2, 0.5, 0.0)[:, None]
+    model = classifiers.Neighbours.fit(rows, labels, {"n_neighbors": 25, "p": 2}, 0)
+    for row, found in zip(asked, model.probability(asked)):
+        away = np.sqrt(((rows - row) ** 2).sum(axis=1))
+        near = np.argsort(away, kind="stable")[:25]
+        weight = away[near] == 0 if (away[near] == 0).any() else 1 / away[near]
+        assert found == pytest.approx((weight * labels[near]).sum() / weight.sum(), abs=1e-12)
